@@ -282,3 +282,89 @@ def flows_by_capture_day(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_file_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Files delivered more than once."""
     return captures.duplicate_file_deliveries(Warehouse(spark, folder).conn_lines)
+
+
+# --- lake and daily load -------------------------------------------------------
+
+
+def _build_lake(spark: SparkSession, folder: str, run: str):
+    from flowlens.plans import lake
+
+    return lake.clean_captures(spark, Warehouse(spark, folder).conn_lines, f"{run}/lake", f"{run}/quarantine")
+
+
+def clean_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the cleaned lake from the capture tree and return its rows."""
+    from flowlens.plans import lake
+    from flowlens.session import new_run_dir
+
+    staged = _build_lake(spark, folder, new_run_dir(spark, "clean_captures"))
+    return lake.read_lake(spark, staged.path)
+
+
+def endpoint_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Both endpoint rows of every cleaned lake row."""
+    from flowlens.operators import facts
+
+    lake_rows = captures.clean_flows(Warehouse(spark, folder).conn_lines)
+    return facts.endpoint_facts(facts.stamp_insert_date(lake_rows))
+
+
+def load_day(spark: SparkSession, folder: str, day=None) -> DataFrame:
+    """Build the lake, load one day (default: the first lake day) into the facts, return its flow rows."""
+    from pyspark.sql import functions as F
+
+    from flowlens.plans import lake
+    from flowlens.session import new_run_dir
+
+    run = new_run_dir(spark, "load_day")
+    staged = _build_lake(spark, folder, run)
+    if day is None:
+        first = lake.read_lake(spark, staged.path).agg(F.min(F.make_date("year", "month", "day"))).first()[0]
+        if first is None:
+            return spark.createDataFrame([], lake.PACKETS_SCHEMA)
+        day = first.isoformat()
+    return lake.load_day(spark, staged.path, f"{run}/warehouse", day)
+
+
+def backfill_days(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
+    """Build the lake and load every day in ``[start, end]``; report per table and day."""
+    from flowlens.plans import lake
+    from flowlens.session import new_run_dir
+
+    run = new_run_dir(spark, "backfill_days")
+    staged = _build_lake(spark, folder, run)
+    return lake.load_days(spark, staged.path, f"{run}/warehouse", start, end)
+
+
+def _given_facts(w: Warehouse) -> dict[str, DataFrame]:
+    return {"packets": w.packets, "originate_packets": w.originate, "response_packets": w.response}
+
+
+def reconcile_days(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """Staged lake counts per day against the folder's fact tables.
+
+    With ``strict`` the report is written next to the lake and the call
+    raises when any row is not ok.
+    """
+    from flowlens.plans import lake
+    from flowlens.session import new_run_dir
+
+    w = Warehouse(spark, folder)
+    run = new_run_dir(spark, "reconcile_days")
+    staged = _build_lake(spark, folder, run)
+    report = lake.reconcile_days(lake.read_lake(spark, staged.path), _given_facts(w))
+    if strict:
+        report.write.parquet(f"{run}/reconciliation")
+        lake.raise_on_failures(spark.read.parquet(f"{run}/reconciliation"), "reconcile_days")
+    return report
+
+
+def expire_staged_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the lake, then remove its days that all three fact tables hold completely."""
+    from flowlens.plans import lake
+    from flowlens.session import new_run_dir
+
+    w = Warehouse(spark, folder)
+    staged = _build_lake(spark, folder, new_run_dir(spark, "expire_staged_days"))
+    return lake.expire_staged_days(spark, staged, _given_facts(w))
