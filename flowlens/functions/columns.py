@@ -83,9 +83,7 @@ def date_parts(date: Column | str) -> list[Column]:
 
 def parse_day(text: Column | str) -> Column:
     """``yyyy-MM-dd`` text to a date; NULL when it does not parse."""
-    return F.try_to_date(_col(text), F.lit("yyyy-MM-dd")) if hasattr(F, "try_to_date") else F.to_date(
-        _col(text), "yyyy-MM-dd"
-    )
+    return F.to_date(F.try_to_timestamp(_col(text), F.lit("yyyy-MM-dd")))
 
 
 def host_network_id(host: Column | str) -> Column:
@@ -130,7 +128,7 @@ def ipv4_to_long(host: Column | str) -> Column:
     h = _col(host)
     parts = F.split(h, "[.]", -1)
     octet = [F.get(parts, F.lit(i)) for i in range(4)]
-    valid = (F.size(parts) == 4) & F.forall(parts, lambda p: p.rlike("^[0-9]{1,3}$") & (p.cast("int") <= 255))
+    valid = (F.size(parts) == 4) & F.forall(parts, lambda p: p.rlike("^[0-9]{1,3}$") & (p.try_cast("int") <= 255))
     value = (
         octet[0].cast("bigint") * 16777216
         + octet[1].cast("bigint") * 65536
@@ -145,11 +143,21 @@ def cidr_prefix_length(network: Column | str) -> Column:
     return parse_int(F.substring_index(_col(network), "/", -1))
 
 
+def prefix_size(prefix_length: Column) -> Column:
+    """Number of IPv4 addresses under a prefix length: 2 to the power (32 - length)."""
+    return F.pow(F.lit(2.0), F.lit(32) - prefix_length).cast("bigint")
+
+
 def cidr_block_size(network: Column | str) -> Column:
     """Number of addresses in an IPv4 block: 2 to the power (32 - prefix length)."""
-    return F.shiftleft(F.lit(1).cast("bigint"), F.lit(32) - cidr_prefix_length(network))
+    return prefix_size(cidr_prefix_length(network))
 
 
 def mask_ipv4(address: Column, prefix_length: Column) -> Column:
-    """The first ``prefix_length`` bits of a numeric IPv4 address, the rest zero."""
-    return F.shiftleft(F.shiftright(address, F.lit(32) - prefix_length), F.lit(32) - prefix_length)
+    """The first ``prefix_length`` bits of a numeric IPv4 address, the rest zero.
+
+    Dividing by a power of two is exact in floating point, so the floor is
+    the exact block start.
+    """
+    size = prefix_size(prefix_length)
+    return (F.floor(address / size) * size).cast("bigint")

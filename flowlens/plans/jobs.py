@@ -368,3 +368,128 @@ def expire_staged_days(spark: SparkSession, folder: str) -> DataFrame:
     w = Warehouse(spark, folder)
     staged = _build_lake(spark, folder, new_run_dir(spark, "expire_staged_days"))
     return lake.expire_staged_days(spark, staged, _given_facts(w))
+
+
+# --- warehouse checks ------------------------------------------------------------
+
+
+def _all_tables(w: Warehouse) -> dict[str, DataFrame]:
+    return {
+        "packets": w.packets,
+        "originate_packets": w.originate,
+        "response_packets": w.response,
+        "asn": w.asn,
+        "city_blocks": w.blocks,
+        "city_locations": w.locations,
+    }
+
+
+def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Key values held by more than one row, per table."""
+    from flowlens.operators import quality
+
+    return quality.duplicate_keys(_all_tables(Warehouse(spark, folder)))
+
+
+def null_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL counts of required columns, per table."""
+    from flowlens.operators import quality
+
+    return quality.null_violations(_all_tables(Warehouse(spark, folder)))
+
+
+def orphan_block_places(spark: SparkSession, folder: str) -> DataFrame:
+    """Blocks whose place ids point at no place."""
+    from flowlens.operators import quality
+
+    w = Warehouse(spark, folder)
+    return quality.orphan_block_places(w.blocks, w.locations)
+
+
+def owner_network_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per owner name: AS numbers, blocks and addresses."""
+    from flowlens.operators import quality
+
+    return quality.owner_network_summary(Warehouse(spark, folder).asn)
+
+
+def duplicate_fact_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact repeated fact rows per table and day."""
+    from flowlens.operators import quality
+
+    return quality.duplicate_fact_rows(_given_facts(Warehouse(spark, folder)))
+
+
+def uid_reuse_across_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Uids loaded on more than one day."""
+    from flowlens.operators import quality
+
+    return quality.uid_reuse_across_days(Warehouse(spark, folder).packets)
+
+
+def late_loaded_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """Flows loaded under a day other than their event day."""
+    from flowlens.operators import quality
+
+    return quality.late_loaded_flows(Warehouse(spark, folder).packets)
+
+
+def missing_endpoint_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Flows lacking an endpoint row, per day."""
+    from flowlens.operators import quality
+
+    w = Warehouse(spark, folder)
+    return quality.missing_endpoint_rows(w.packets, w.originate, w.response)
+
+
+def fact_rows_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per fact table and day."""
+    from flowlens.operators import quality
+
+    return quality.fact_rows_by_day(_given_facts(Warehouse(spark, folder)))
+
+
+def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Total rows of every warehouse and lookup table."""
+    from flowlens.operators import quality
+
+    return quality.table_row_counts(_all_tables(Warehouse(spark, folder)))
+
+
+def fact_count_parity(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the three facts hold the same number of rows."""
+    from flowlens.operators import quality
+
+    w = Warehouse(spark, folder)
+    return quality.fact_count_parity(w.packets, w.originate, w.response)
+
+
+def partition_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """The facts' loaded days side by side."""
+    from flowlens.operators import quality
+
+    w = Warehouse(spark, folder)
+    return quality.partition_alignment(w.packets, w.originate, w.response)
+
+
+def list_loaded_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Each fact's loaded days with label, bounds and position."""
+    from flowlens.operators import quality
+
+    return quality.list_loaded_days(_given_facts(Warehouse(spark, folder)))
+
+
+def join_probe(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether at least one flow resolves through all six tables."""
+    from flowlens.operators import quality
+
+    return quality.join_probe(fully_resolved_flows(spark, folder))
+
+
+def review_warehouse_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Alignment, parity and join probe as pass or fail."""
+    from flowlens.operators import quality
+
+    return quality.review_warehouse_quality(
+        partition_alignment(spark, folder), fact_count_parity(spark, folder), join_probe(spark, folder)
+    )
