@@ -493,3 +493,86 @@ def review_warehouse_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality.review_warehouse_quality(
         partition_alignment(spark, folder), fact_count_parity(spark, folder), join_probe(spark, folder)
     )
+
+
+# --- analysis job ------------------------------------------------------------------
+
+
+def traffic_report(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
+    """The four report tables for a date range, written to a fresh folder and returned tagged."""
+    from flowlens.plans import reporting
+    from flowlens.session import new_run_dir
+
+    w = Warehouse(spark, folder)
+    out = new_run_dir(spark, "traffic_report")
+    return reporting.traffic_report(w.packets, w.located, w.asn, w.codes, start, end, out)
+
+
+# --- estimates, graph --------------------------------------------------------------
+
+
+def approx_distinct_responders_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct responder networks and hosts per day."""
+    from flowlens.operators import approx
+
+    w = Warehouse(spark, folder)
+    return approx.approx_distinct_responders_by_day(w.packets, w.response)
+
+
+def approx_duration_quantiles_by_label(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate duration percentiles per detailed label."""
+    from flowlens.operators import approx
+
+    return approx.approx_duration_quantiles_by_label(Warehouse(spark, folder).packets)
+
+
+def approx_heavy_responders(spark: SparkSession, folder: str) -> DataFrame:
+    """Responder networks receiving at least one percent of all flows."""
+    from flowlens.operators import approx
+
+    return approx.approx_heavy_responders(Warehouse(spark, folder).packets)
+
+
+def host_contact_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected components of the who-talked-to-whom host graph."""
+    from flowlens.operators import graph
+
+    w = Warehouse(spark, folder)
+    return graph.host_contact_components(w.originate, w.response)
+
+
+# --- learning ----------------------------------------------------------------------
+
+
+def _assembled(w: Warehouse) -> DataFrame:
+    return enrich.assemble_flows(w.packets, w.originate, w.response)
+
+
+def flow_label_classifier(spark: SparkSession, folder: str, cutoff: str = "2026-04-15") -> DataFrame:
+    """Malicious-or-benign predictions for flows from ``cutoff`` on, trained on earlier days.
+
+    The fitted model and the accuracy/ROC report go to a fresh run folder.
+    """
+    from flowlens.operators import learn
+    from flowlens.session import new_run_dir
+
+    run = new_run_dir(spark, "flow_label_classifier")
+    return learn.flow_label_classifier(
+        _assembled(Warehouse(spark, folder)), cutoff, model_path=f"{run}/model", metrics_path=f"{run}/metrics"
+    )
+
+
+def detailed_label_classifier(spark: SparkSession, folder: str, cutoff: str = "2026-04-15") -> DataFrame:
+    """Detailed-label predictions for malicious flows from ``cutoff`` on."""
+    from flowlens.operators import learn
+    from flowlens.session import new_run_dir
+
+    run = new_run_dir(spark, "detailed_label_classifier")
+    return learn.detailed_label_classifier(_assembled(Warehouse(spark, folder)), cutoff, model_path=f"{run}/model")
+
+
+def responder_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Responder networks scored by how unusual their busiest day is."""
+    from flowlens.operators import learn
+
+    return learn.responder_anomaly_scores(Warehouse(spark, folder).packets)
