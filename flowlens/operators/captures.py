@@ -188,23 +188,33 @@ def malformed_lines(conn_lines: DataFrame) -> DataFrame:
 
 
 def parsed_flows(
-    conn_lines: DataFrame, excluded: Iterable[str] = schemas.HONEYPOT_CAPTURES, keep: Iterable[str] = ()
+    conn_lines: DataFrame,
+    excluded: Iterable[str] = schemas.HONEYPOT_CAPTURES,
+    keep: Iterable[str] = (),
+    dedupe: bool = True,
 ) -> DataFrame:
     """Well-formed flow lines of the non-excluded captures, parsed.
 
     Returns the 21 log columns with field 21 still whole, plus any ``keep``
     columns of the input (such as ``path``). Filters run before the
     ``(path, line_no)`` de-duplication so the shuffle carries only kept lines.
+    A stream passes ``dedupe=False`` and removes repeats with its own
+    watermarked state instead.
     """
     keep = list(keep)
     wanted = ["path", "line_no", "line"] + [c for c in keep if c not in ("path", "line_no", "line")]
     lines = exclude_captures(data_lines(conn_lines.select(*wanted)), excluded)
-    parsed = with_fields(distinct_lines(lines)).where(is_well_formed())
+    if dedupe:
+        lines = distinct_lines(lines)
+    parsed = with_fields(lines).where(is_well_formed())
     return parsed.select(*keep, *log_columns())
 
 
 def clean_flows(
-    conn_lines: DataFrame, excluded: Iterable[str] = schemas.HONEYPOT_CAPTURES, keep: Iterable[str] = ()
+    conn_lines: DataFrame,
+    excluded: Iterable[str] = schemas.HONEYPOT_CAPTURES,
+    keep: Iterable[str] = (),
+    dedupe: bool = True,
 ) -> DataFrame:
     """Cleaned lake rows: parsed flows with labels unpacked and calendar columns.
 
@@ -213,7 +223,7 @@ def clean_flows(
     any ``keep`` columns.
     """
     keep = list(keep)
-    flows = parsed_flows(conn_lines, excluded, keep)
+    flows = parsed_flows(conn_lines, excluded, keep, dedupe)
     first20 = [name for name, _ in schemas.CONN_LOG_COLUMNS[:20]]
     return flows.select(
         *keep, *first20, *label_columns("tunnel_parents"), *calendar_columns("ts")
