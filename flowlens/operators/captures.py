@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlens import schemas
+from flowlens.operators.sizing import DEFAULT_BROADCAST_ROWS
 from flowlens.functions import (
     epoch_date,
     epoch_seconds,
@@ -61,9 +62,48 @@ def exclude_captures(lines: DataFrame, names: Iterable[str] = schemas.HONEYPOT_C
     return lines.where(~path_has_segment("path", names))
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per ``(path, line_no)``: a file delivered twice counts once."""
-    return lines.dropDuplicates(["path", "line_no"])
+LINE_KEY = ["path", "line_no"]
+
+
+def repeated_line_keys(conn_lines: DataFrame) -> DataFrame:
+    """``(path, line_no)`` keys held by more than one row of the raw tree.
+
+    Only the two narrow key columns are read and shuffled (after a map-side
+    partial count), never the line text.
+    """
+    return (
+        conn_lines.select(*LINE_KEY)
+        .groupBy(*LINE_KEY)
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") > 1)
+        .select(*LINE_KEY)
+    )
+
+
+def distinct_lines(
+    lines: DataFrame, raw: DataFrame | None = None, max_rows: int | None = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
+    """One row per ``(path, line_no)``: a file delivered twice counts once.
+
+    Repeats are rare (a re-delivered file), so instead of shuffling every
+    line to compare it, the repeated keys are found from the narrow key
+    columns of ``raw`` (the tree the lines came from; ``lines`` itself by
+    default). When that key set is small enough to broadcast, unrepeated
+    lines pass through untouched and only the repeated ones are
+    de-duplicated. A large key set falls back to a full de-duplication.
+    """
+    if max_rows is None:
+        return lines.dropDuplicates(LINE_KEY)
+    repeated = repeated_line_keys(raw if raw is not None else lines)
+    found = repeated.limit(max_rows + 1).count()
+    if found == 0:
+        return lines
+    if found > max_rows:
+        return lines.dropDuplicates(LINE_KEY)
+    keys = F.broadcast(repeated)
+    single = lines.join(keys, LINE_KEY, "left_anti")
+    multi = lines.join(keys, LINE_KEY, "left_semi").dropDuplicates(LINE_KEY)
+    return single.unionByName(multi)
 
 
 def strip_carriage_return(col: Column | str = "line") -> Column:
@@ -158,7 +198,7 @@ def read_conn_log(conn_lines: DataFrame) -> DataFrame:
     has other than 21 fields or an integer field failed, so malformed lines
     stay visible rather than silently becoming NULLs.
     """
-    parsed = with_fields(distinct_lines(data_lines(conn_lines.select("path", "line_no", "line"))))
+    parsed = with_fields(distinct_lines(data_lines(conn_lines.select("path", "line_no", "line")), conn_lines))
     return parsed.select(
         "path",
         "line_no",
@@ -179,7 +219,7 @@ def malformed_reason() -> Column:
 
 def malformed_lines(conn_lines: DataFrame) -> DataFrame:
     """Quarantine report: each data line that cannot become a flow, with its reason."""
-    parsed = with_fields(distinct_lines(data_lines(conn_lines.select("path", "line_no", "line"))))
+    parsed = with_fields(distinct_lines(data_lines(conn_lines.select("path", "line_no", "line")), conn_lines))
     return (
         parsed.withColumn("reason", malformed_reason())
         .where(F.col("reason").isNotNull())
@@ -205,7 +245,7 @@ def parsed_flows(
     wanted = ["path", "line_no", "line"] + [c for c in keep if c not in ("path", "line_no", "line")]
     lines = exclude_captures(data_lines(conn_lines.select(*wanted)), excluded)
     if dedupe:
-        lines = distinct_lines(lines)
+        lines = distinct_lines(lines, conn_lines)
     parsed = with_fields(lines).where(is_well_formed())
     return parsed.select(*keep, *log_columns())
 
@@ -243,7 +283,7 @@ def capture_file_inventory(
     conn_lines: DataFrame, excluded: Iterable[str] = schemas.HONEYPOT_CAPTURES
 ) -> DataFrame:
     """One audit row per log file: capture, landing, line counts, day range, closure."""
-    lines = distinct_lines(conn_lines.select("path", "line_no", "line", "landed_at"))
+    lines = distinct_lines(conn_lines.select("path", "line_no", "line", "landed_at"), conn_lines)
     text = strip_carriage_return("line")
     is_data = (text != "") & ~text.startswith("#")
     field1 = F.substring_index(text, "\t", 1)
