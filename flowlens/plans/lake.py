@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from flowlens import schemas
 from flowlens.operators import captures, facts
+from flowlens.session import shared_dir
 
 _KINDS = {"string": T.StringType(), "int": T.IntegerType(), "bigint": T.LongType()}
 
@@ -241,12 +242,15 @@ def expire_staged_days(spark: SparkSession, staged: StagedLake, fact_frames: dic
     Only partitions of a lake written by this run are removed; a day that
     failed reconciliation is kept so it can be loaded again.
     """
+    shared_dir(spark)
     report = reconcile_days(read_lake(spark, staged.path), fact_frames)
+    # The report is checkpointed before any deletion, so it never has to be
+    # recomputed from lake files that are gone.
     per_day = (
         report.groupBy("day")
         .agg(F.count_if("ok").cast("int").alias("tables_ok"))
         .withColumn("expired", F.col("tables_ok") == F.lit(len(fact_frames)))
-        .cache()
+        .checkpoint()
     )
     # The expired days are at most one row per calendar day of the lake.
     expired = [r["day"] for r in per_day.where("expired").select("day").collect()]
