@@ -53,13 +53,15 @@ def duplicate_keys(tables: Mapping[str, DataFrame], keys: Mapping[str, list[str]
         complete = F.lit(True)
         for c in cols:
             complete = complete & F.col(c).isNotNull()
+        # Group on the typed key columns and build the text key only for the
+        # few repeated keys, instead of formatting a string for every row.
         key_value = F.concat_ws("|", *[F.col(c).cast("string") for c in cols])
         parts.append(
             df.where(complete)
-            .groupBy(key_value.alias("key_value"))
+            .groupBy(*cols)
             .agg(F.count(F.lit(1)).alias("occurrences"))
             .where(F.col("occurrences") > 1)
-            .select(F.lit(name).alias("table_name"), "key_value", "occurrences")
+            .select(F.lit(name).alias("table_name"), key_value.alias("key_value"), "occurrences")
         )
     return _union(parts)
 
@@ -157,15 +159,25 @@ def late_loaded_flows(packets: DataFrame) -> DataFrame:
 
 
 def missing_endpoint_rows(packets: DataFrame, originate: DataFrame, response: DataFrame) -> DataFrame:
-    """Per load day, flows lacking an originator row, a responder row, or both."""
+    """Per load day, flows lacking an originator row, a responder row, or both.
+
+    The three tables' keys are tagged and stacked, so one aggregation on
+    ``(uid, insert_date)`` (with map-side partial counts) replaces three
+    joins.
+    """
     keys = ["uid", "insert_date"]
-    per_key = packets.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    o = originate.select(*keys).distinct().withColumn("has_o", F.lit(True))
-    r = response.select(*keys).distinct().withColumn("has_r", F.lit(True))
-    flagged = per_key.join(o, keys, "left").join(r, keys, "left")
-    no_o, no_r = F.col("has_o").isNull(), F.col("has_r").isNull()
+    zero, one = F.lit(0), F.lit(1)
+    stacked = (
+        packets.select(*keys, one.alias("p"), zero.alias("o"), zero.alias("r"))
+        .unionByName(originate.select(*keys, zero.alias("p"), one.alias("o"), zero.alias("r")))
+        .unionByName(response.select(*keys, zero.alias("p"), zero.alias("o"), one.alias("r")))
+    )
+    per_key = stacked.groupBy(*keys).agg(
+        F.sum("p").alias("n"), F.max("o").alias("has_o"), F.max("r").alias("has_r")
+    )
+    no_o, no_r = F.col("has_o") == 0, F.col("has_r") == 0
     return (
-        flagged.where(no_o | no_r)
+        per_key.where((F.col("n") > 0) & (no_o | no_r))
         .groupBy("insert_date")
         .agg(
             F.sum(F.when(no_o, F.col("n")).otherwise(0)).cast("bigint").alias("no_originate"),
