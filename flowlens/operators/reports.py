@@ -299,3 +299,38 @@ __all__ = [
     "traffic_by_continent",
     "unresolved_responders",
 ]
+
+
+def weekly_attack_trend_by_country(packets: DataFrame, located: DataFrame, start=None, end=None, max_rows=DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Attack flows per week (starting Monday) and responder country, to follow campaigns."""
+    flows = filter_label(in_day_range(packets, start, end), ATTACK).withColumn(
+        "week_start", F.date_trunc("week", F.col("insert_date")).cast("date")
+    )
+    located_counts = attach_places(per_network(flows, ["week_start"]), located, COUNTRY_KEYS, max_rows)
+    return (
+        _sum_by(located_counts, ["week_start"] + COUNTRY_KEYS, ["flows"])
+        .withColumnRenamed("flows", "count")
+        .orderBy("week_start", F.col("count").desc(), *COUNTRY_KEYS)
+    )
+
+
+def new_responder_networks_by_day(packets: DataFrame) -> DataFrame:
+    """Per load day, responder networks first seen that day, with their flows and Attack flows that day.
+
+    A network's daily counts are aggregated first; its first day and that
+    day's counts come from one more aggregation per network, so no join is
+    needed and no network's rows gather in one task.
+    """
+    daily = per_network(packets, ["insert_date"], attack_flows=F.count_if(_is_attack()))
+    first = daily.groupBy("response_network_id").agg(
+        F.min_by(F.struct("insert_date", "flows", "attack_flows"), F.col("insert_date")).alias("f")
+    )
+    return (
+        first.groupBy(F.col("f.insert_date").alias("insert_date"))
+        .agg(
+            F.count(F.lit(1)).alias("new_networks"),
+            F.sum("f.flows").cast("bigint").alias("new_network_flows"),
+            F.sum("f.attack_flows").cast("bigint").alias("new_network_attack_flows"),
+        )
+        .orderBy("insert_date")
+    )

@@ -576,3 +576,17 @@ def responder_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     from flowlens.operators import learn
 
     return learn.responder_anomaly_scores(Warehouse(spark, folder).packets)
+
+
+# --- further reports ---------------------------------------------------------------
+
+
+def weekly_attack_trend_by_country(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
+    """Attack flows per week and responder country."""
+    w = Warehouse(spark, folder)
+    return reports.weekly_attack_trend_by_country(w.packets, w.located, start, end)
+
+
+def new_responder_networks_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Responder networks first seen on each day, with that day's flows."""
+    return reports.new_responder_networks_by_day(Warehouse(spark, folder).packets)
