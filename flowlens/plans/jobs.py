@@ -287,10 +287,12 @@ def duplicate_file_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 # --- lake and daily load -------------------------------------------------------
 
 
-def _build_lake(spark: SparkSession, folder: str, run: str):
+def _build_lake(spark: SparkSession, folder: str, run: str, quarantine: bool = False):
     from flowlens.plans import lake
 
-    return lake.clean_captures(spark, Warehouse(spark, folder).conn_lines, f"{run}/lake", f"{run}/quarantine")
+    return lake.clean_captures(
+        spark, Warehouse(spark, folder).conn_lines, f"{run}/lake", f"{run}/quarantine" if quarantine else None
+    )
 
 
 def clean_captures(spark: SparkSession, folder: str) -> DataFrame:
@@ -298,7 +300,7 @@ def clean_captures(spark: SparkSession, folder: str) -> DataFrame:
     from flowlens.plans import lake
     from flowlens.session import new_run_dir
 
-    staged = _build_lake(spark, folder, new_run_dir(spark, "clean_captures"))
+    staged = _build_lake(spark, folder, new_run_dir(spark, "clean_captures"), quarantine=True)
     return lake.read_lake(spark, staged.path)
 
 

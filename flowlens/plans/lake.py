@@ -75,6 +75,11 @@ class StagedLake:
     quarantine: str | None = None
 
 
+# Lake folders written by clean_captures in this process. Expiry deletes
+# partitions only below one of these.
+_WRITTEN_LAKES: set[str] = set()
+
+
 def read_lake(spark: SparkSession, lake: str) -> DataFrame:
     """The lake's rows with their partition columns; empty when nothing was written yet."""
     try:
@@ -108,9 +113,33 @@ def clean_captures(
     if quarantine:
         kept = captures.exclude_captures(conn_lines, excluded)
         captures.malformed_lines(kept).write.mode("overwrite").parquet(quarantine)
+    _WRITTEN_LAKES.add(lake)
     return StagedLake(lake, quarantine)
 
 
+def write_lake(df: DataFrame, lake: str, mode: str = "append") -> None:
+    """Write cleaned rows to a lake partitioned by ``year/month/day``.
+
+    Rows are rebalanced by day first, so each day lands in few files and a
+    heavy day is split by adaptive execution. With ``mode="overwrite"`` only
+    the days present in ``df`` are replaced.
+    """
+    (
+        df.hint("rebalance", *schemas.LAKE_PARTITIONS)
+        .write.mode(mode)
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*schemas.LAKE_PARTITIONS)
+        .parquet(lake)
+    )
+
+
+def read_lake_day(spark: SparkSession, lake: str, day) -> DataFrame:
+    """One lake day, read through partition pruning; empty when the day is absent."""
+    d = F.lit(day).cast("date")
+    rows = read_lake(spark, lake)
+    return rows.where((F.col("year") == F.year(d)) & (F.col("month") == F.month(d)) & (F.col("day") == F.dayofmonth(d)))
+
+
 def staged_days(lake_rows: DataFrame) -> DataFrame:
     """Rows per lake day: ``day, staged_rows``."""
     return (
@@ -242,6 +271,8 @@ def expire_staged_days(spark: SparkSession, staged: StagedLake, fact_frames: dic
     Only partitions of a lake written by this run are removed; a day that
     failed reconciliation is kept so it can be loaded again.
     """
+    if staged.path not in _WRITTEN_LAKES:
+        raise ValueError(f"{staged.path} was not written by clean_captures in this run; refusing to delete from it")
     shared_dir(spark)
     report = reconcile_days(read_lake(spark, staged.path), fact_frames)
     # The report is checkpointed before any deletion, so it never has to be
