@@ -24,6 +24,8 @@ def _read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
         .option("mode", "PERMISSIVE")
         .option("nullValue", None)
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
