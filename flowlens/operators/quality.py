@@ -118,11 +118,30 @@ def owner_network_summary(asn: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_fact_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Exact repeated rows per fact table and load day (NULL equals NULL)."""
+def duplicate_fact_rows(
+    tables: Mapping[str, DataFrame], keys: Sequence[str] = ("uid", "insert_date"), max_rows: int | None = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
+    """Exact repeated rows per fact table and load day (NULL equals NULL).
+
+    Two equal rows share their ``(uid, insert_date)``, so repeated keys are
+    found first from those two narrow columns; only rows with a repeated
+    (or NULL) key are then compared in full. A key set too large to
+    broadcast falls back to comparing every row.
+    """
     parts = []
     for name, df in tables.items():
-        counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+        candidates = df
+        if max_rows is not None:
+            repeated = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*keys)
+            found = repeated.limit(max_rows + 1).count()
+            if found <= max_rows:
+                has_null = F.lit(False)
+                for k in keys:
+                    has_null = has_null | F.col(k).isNull()
+                candidates = df.join(F.broadcast(repeated), list(keys), "left_semi").select(*df.columns).unionByName(
+                    df.where(has_null)
+                )
+        counted = candidates.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
         parts.append(
             counted.groupBy("insert_date")
             .agg(F.sum(F.col("n") - 1).cast("bigint").alias("extra_rows"), F.count(F.lit(1)).alias("distinct_repeated"))

@@ -160,9 +160,14 @@ def _lake_range(lake_rows: DataFrame, start=None, end=None) -> DataFrame:
 
 
 def write_fact_days(df: DataFrame, path: str) -> None:
-    """Replace, in the fact table at ``path``, exactly the days present in ``df``."""
+    """Replace, in the fact table at ``path``, exactly the days present in ``df``.
+
+    Rows are rebalanced by day first, so each day is written by few tasks
+    (few files per day) and adaptive execution splits a heavy day.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", "insert_date")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("insert_date")
         .parquet(path)
