@@ -109,7 +109,9 @@ def distinct_lines(
 def strip_carriage_return(col: Column | str = "line") -> Column:
     """The line without one trailing carriage return."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, "\r$", "")
+    # A suffix test and a substring instead of a regular expression: this
+    # runs on every raw line.
+    return F.when(c.endswith("\r"), F.substring(c, F.lit(1), F.length(c) - 1)).otherwise(c)
 
 
 def is_comment(text: Column) -> Column:
@@ -128,8 +130,15 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
-    """Add ``fields`` (the tab-split line) and ``field_count``."""
-    return lines.withColumn("fields", F.split("line", "\t", -1)).withColumn("field_count", F.size("fields"))
+    """Add ``fields`` (the tab-split line) and ``field_count``.
+
+    The split is produced by a generator over a one-element array. Row for
+    row this is the same as a plain column, but later filters on the fields
+    cannot be pushed below it, so the line is split once per row instead of
+    once per field reference inside every pushed-down predicate.
+    """
+    split = F.explode(F.array(F.split("line", "\t", -1))).alias("fields")
+    return lines.select("*", split).withColumn("field_count", F.size("fields"))
 
 
 def _field(i: int) -> Column:
