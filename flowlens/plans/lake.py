@@ -296,3 +296,10 @@ def expire_staged_days(spark: SparkSession, staged: StagedLake, fact_frames: dic
         part = jvm.org.apache.hadoop.fs.Path(f"{staged.path}/year={day.year}/month={day.month}/day={day.day}")
         part.getFileSystem(conf).delete(part, True)
     return per_day
+
+
+def read_conn_log_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every log line of a capture tree on disk as the 21 typed columns (see ``read_conn_log``)."""
+    from flowlens.sources.capture_tree import read_capture_tree
+
+    return captures.read_conn_log(read_capture_tree(spark, root))

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flowlens.operators.enrich import add_iso3, attach_places
 from flowlens.operators.reports import COUNTRY_KEYS, sort_by_count
-from flowlens.streaming.files import latest_version, write_version
+from flowlens.streaming.files import DEFAULT_FILES_PER_TRIGGER, latest_version, write_version
 
 PACKETS_SCHEMA = T.StructType(
     [
@@ -54,7 +54,7 @@ def stream_attacks_by_country(
     located: DataFrame,
     out: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the stream that keeps ``out`` equal to the Attack counts per country so far."""

@@ -21,6 +21,10 @@ from pyspark.sql import functions as F
 from flowlens import schemas
 from flowlens.operators.sizing import broadcast_if_small
 
+#: Files per micro-batch unless a stream says otherwise. Bounding a batch
+#: bounds the per-batch bookkeeping (ledger, arrival groups) as well.
+DEFAULT_FILES_PER_TRIGGER = 1000
+
 
 def landed_lines(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of capture lines from Parquet files landing in ``landing``, oldest first."""

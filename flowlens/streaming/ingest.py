@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flowlens import schemas
 from flowlens.operators import captures
-from flowlens.streaming.files import landed_lines, record_paths, unseen_lines, write_version
+from flowlens.streaming.files import DEFAULT_FILES_PER_TRIGGER, landed_lines, record_paths, unseen_lines, write_version
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, lake: str, ledger: str, quarantine: str | None) -> None:
@@ -36,7 +36,7 @@ def ingest_new_captures(
     lake: str,
     checkpoint: str,
     quarantine: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the ingest stream; with ``available_now`` it stops once every landed file is done."""

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flowlens.functions import epoch_timestamp
 from flowlens.operators import captures
-from flowlens.streaming.files import landed_lines, latest_version, write_version
+from flowlens.streaming.files import DEFAULT_FILES_PER_TRIGGER, landed_lines, latest_version, write_version
 
 SCAN_STATES = ("S0", "REJ", "RSTOS0", "SH")
 MIN_RESPONDERS = 20
@@ -73,7 +73,7 @@ def stream_port_scan_windows(
     out: str,
     checkpoint: str,
     allowed_lateness: str = "120 days",
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the scan-detection stream publishing to ``out``."""

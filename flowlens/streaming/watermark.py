@@ -9,9 +9,9 @@ watermarking would do. A day is emitted (closed) once the watermark passes
 its end.
 
 State is two small versioned tables under the checkpoint folder: the
-running counts per day and the largest event time seen. Batch ``N`` reads
-the newest version before ``N`` and writes version ``N``, so a rerun after a
-failure recomputes the same result.
+running counts per day and the largest event time of each arrival group.
+Batch ``N`` reads the newest version before ``N`` and writes version ``N``,
+so a rerun after a failure recomputes the same result.
 """
 
 from __future__ import annotations
@@ -23,32 +23,45 @@ from pyspark.sql.streaming import StreamingQuery
 from flowlens.functions import epoch_date, parse_bigint
 from flowlens.operators import captures
 from flowlens.operators.sizing import broadcast_if_small
-from flowlens.streaming.files import landed_lines, latest_version, record_paths, unseen_lines, write_version
+from flowlens.session import shared_dir
+from flowlens.streaming.files import DEFAULT_FILES_PER_TRIGGER, landed_lines, latest_version, record_paths, unseen_lines, write_version
 
 DEFAULT_LATENESS_SECONDS = 48 * 3600
 COUNTS_SCHEMA = "day date, flows bigint, late_flows bigint"
+GROUPS_SCHEMA = "landed_at timestamp, group_max bigint"
 
 
 def watermark_batch(
     batch: DataFrame, batch_id: int, state: str, lateness_seconds: int = DEFAULT_LATENESS_SECONDS
 ) -> None:
-    """Fold one micro-batch of landed lines into the per-day counts (rerun-safe)."""
+    """Fold one micro-batch of landed lines into the per-day counts (rerun-safe).
+
+    The state keeps the largest event time of every arrival group seen so
+    far, so a group whose files are split over several micro-batches still
+    gets the watermark of the groups that landed strictly before it.
+    """
     spark = batch.sparkSession
+    shared_dir(spark)
     lines, paths = unseen_lines(batch, f"{state}/ledger", batch_id)
     flows = (
         captures.clean_flows(lines, keep=["landed_at"])
         .select("landed_at", parse_bigint("timestamp").alias("event"), epoch_date("timestamp").alias("day"))
         .where(F.col("event").isNotNull() & F.col("day").isNotNull())
     )
-    prev_max = latest_version(spark, f"{state}/max_event", batch_id)
-    prev_value = prev_max.first()["max_event"] if prev_max is not None else None
+    prev_groups = latest_version(spark, f"{state}/groups", batch_id)
+    if prev_groups is None:
+        prev_groups = spark.createDataFrame([], GROUPS_SCHEMA)
+    batch_groups = flows.groupBy("landed_at").agg(F.max("event").alias("group_max"))
+    groups = (
+        prev_groups.unionByName(batch_groups)
+        .groupBy("landed_at")
+        .agg(F.max("group_max").alias("group_max"))
+    )
+    # One row per arrival group (per landed file time): the running maximum
+    # over strictly earlier groups is each group's watermark.
     earlier = Window.orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
-    groups = flows.groupBy("landed_at").agg(F.max("event").alias("group_max"))
-    prior = F.max("group_max").over(earlier)
-    if prev_value is not None:
-        prior = F.greatest(F.coalesce(prior, F.lit(prev_value)), F.lit(prev_value))
-    groups = groups.withColumn("watermark", prior - F.lit(lateness_seconds))
-    flagged = flows.join(broadcast_if_small(groups.select("landed_at", "watermark")), "landed_at").withColumn(
+    marks = groups.withColumn("watermark", F.max("group_max").over(earlier) - F.lit(lateness_seconds)).checkpoint()
+    flagged = flows.join(broadcast_if_small(marks.select("landed_at", "watermark")), "landed_at").withColumn(
         "late", F.coalesce(F.col("event") < F.col("watermark"), F.lit(False))
     )
     batch_counts = flagged.groupBy("day").agg(
@@ -63,11 +76,7 @@ def watermark_batch(
         .agg(F.sum("flows").cast("bigint").alias("flows"), F.sum("late_flows").cast("bigint").alias("late_flows"))
     )
     write_version(merged.coalesce(1), f"{state}/counts", batch_id)
-    batch_max = flows.agg(F.max("event").alias("m")).first()["m"]
-    new_max = max(v for v in (prev_value, batch_max, None) if v is not None) if (prev_value or batch_max) else None
-    write_version(
-        spark.createDataFrame([(new_max,)], "max_event bigint"), f"{state}/max_event", batch_id
-    )
+    write_version(marks.select("landed_at", "group_max").coalesce(1), f"{state}/groups", batch_id)
     record_paths(paths, f"{state}/ledger", batch_id)
 
 
@@ -76,7 +85,7 @@ def stream_daily_flows_with_watermark(
     landing: str,
     state: str,
     lateness_seconds: int = DEFAULT_LATENESS_SECONDS,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the stream that keeps per-day flow and late-flow counts under ``state``."""
@@ -99,9 +108,12 @@ def daily_counts(spark: SparkSession, state: str) -> DataFrame:
 
 def closed_days(spark: SparkSession, state: str, lateness_seconds: int = DEFAULT_LATENESS_SECONDS) -> DataFrame:
     """Days the watermark has passed: their counts are final."""
-    max_event = latest_version(spark, f"{state}/max_event", 2**62)
+    groups = latest_version(spark, f"{state}/groups", 2**62)
+    if groups is None:
+        return spark.createDataFrame([], COUNTS_SCHEMA)
+    max_event = groups.agg(F.max("group_max")).first()[0]
     if max_event is None:
         return spark.createDataFrame([], COUNTS_SCHEMA)
-    watermark = max_event.first()["max_event"] - lateness_seconds
+    watermark = max_event - lateness_seconds
     day_end = F.unix_date(F.col("day")).cast("bigint") * 86400 + 86400
     return daily_counts(spark, state).where(day_end <= F.lit(watermark))

@@ -68,6 +68,23 @@ def test_late_flows_are_counted_not_dropped(spark, scratch):
     assert closed == {dt.date(2026, 3, 3)}
 
 
+def test_a_group_split_over_batches_keeps_its_watermark(spark, scratch):
+    day = 86400
+    base = 1772323200
+    g1 = [("Malware-Capture-1-1/bro/1.log", 1, line(base + 5 * day, "G1"), dt.datetime(2026, 3, 10))]
+    g2 = [
+        ("Malware-Capture-1-1/bro/2a.log", 1, line(base + 10 * day, "G2A"), dt.datetime(2026, 3, 11)),
+        ("Malware-Capture-1-1/bro/2b.log", 1, line(base + 6 * day, "G2B"), dt.datetime(2026, 3, 11)),
+    ]
+    for rows in (g1, g2[:1], g2[1:]):
+        land(spark, f"{scratch}/landing", rows)
+    watermark.stream_daily_flows_with_watermark(
+        spark, f"{scratch}/landing", f"{scratch}/state", max_files_per_trigger=1
+    ).awaitTermination()
+    got = {r["day"]: (r["flows"], r["late_flows"]) for r in watermark.daily_counts(spark, f"{scratch}/state").collect()}
+    assert got == {dt.date(2026, 3, 6): (1, 0), dt.date(2026, 3, 11): (1, 0), dt.date(2026, 3, 7): (1, 0)}
+
+
 def test_port_scan_windows_detect_a_scanner(spark, scratch):
     start = 1772323200  # a multiple of 300 seconds
     scan = [
