@@ -9,16 +9,17 @@ session's shared checkpoint folder and return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flowlens.operators import captures, enrich, reports
-from flowlens.session import use_utc
+from flowlens.operators import approx, captures, enrich, facts, graph, learn, quality, reports
+from flowlens.plans import lake, reporting
+from flowlens.session import new_run_dir, use_utc
 from flowlens.sources import lookups
 from flowlens.sources.tables import TableFolder, in_day_range
 
 
 class Warehouse:
     """The warehouse and lookup tables of one folder, with keys added."""
-
     def __init__(self, spark: SparkSession, folder: str):
         use_utc(spark)
         self.spark = spark
@@ -226,9 +227,7 @@ def unresolved_responders(spark: SparkSession, folder: str) -> DataFrame:
 
 def attack_flows(spark: SparkSession, folder: str) -> DataFrame:
     """Flows whose detailed label is exactly Attack."""
-    from flowlens.operators.facts import filter_label
-
-    return filter_label(Warehouse(spark, folder).packets, "Attack")
+    return facts.filter_label(Warehouse(spark, folder).packets, "Attack")
 
 
 def flows_in_day_range(spark: SparkSession, folder: str, start="2026-03-01", end="2026-03-31") -> DataFrame:
@@ -288,7 +287,6 @@ def duplicate_file_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _build_lake(spark: SparkSession, folder: str, run: str, quarantine: bool = False):
-    from flowlens.plans import lake
 
     return lake.clean_captures(
         spark, Warehouse(spark, folder).conn_lines, f"{run}/lake", f"{run}/quarantine" if quarantine else None
@@ -297,28 +295,18 @@ def _build_lake(spark: SparkSession, folder: str, run: str, quarantine: bool = F
 
 def clean_captures(spark: SparkSession, folder: str) -> DataFrame:
     """Write the cleaned lake from the capture tree and return its rows."""
-    from flowlens.plans import lake
-    from flowlens.session import new_run_dir
-
     staged = _build_lake(spark, folder, new_run_dir(spark, "clean_captures"), quarantine=True)
     return lake.read_lake(spark, staged.path)
 
 
 def endpoint_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Both endpoint rows of every cleaned lake row."""
-    from flowlens.operators import facts
-
     lake_rows = captures.clean_flows(Warehouse(spark, folder).conn_lines)
     return facts.endpoint_facts(facts.stamp_insert_date(lake_rows))
 
 
 def load_day(spark: SparkSession, folder: str, day=None) -> DataFrame:
     """Build the lake, load one day (default: the first lake day) into the facts, return its flow rows."""
-    from pyspark.sql import functions as F
-
-    from flowlens.plans import lake
-    from flowlens.session import new_run_dir
-
     run = new_run_dir(spark, "load_day")
     staged = _build_lake(spark, folder, run)
     if day is None:
@@ -331,9 +319,6 @@ def load_day(spark: SparkSession, folder: str, day=None) -> DataFrame:
 
 def backfill_days(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
     """Build the lake and load every day in ``[start, end]``; report per table and day."""
-    from flowlens.plans import lake
-    from flowlens.session import new_run_dir
-
     run = new_run_dir(spark, "backfill_days")
     staged = _build_lake(spark, folder, run)
     return lake.load_days(spark, staged.path, f"{run}/warehouse", start, end)
@@ -349,9 +334,6 @@ def reconcile_days(spark: SparkSession, folder: str, strict: bool = False) -> Da
     With ``strict`` the report is written next to the lake and the call
     raises when any row is not ok.
     """
-    from flowlens.plans import lake
-    from flowlens.session import new_run_dir
-
     w = Warehouse(spark, folder)
     run = new_run_dir(spark, "reconcile_days")
     staged = _build_lake(spark, folder, run)
@@ -364,9 +346,6 @@ def reconcile_days(spark: SparkSession, folder: str, strict: bool = False) -> Da
 
 def expire_staged_days(spark: SparkSession, folder: str) -> DataFrame:
     """Build the lake, then remove its days that all three fact tables hold completely."""
-    from flowlens.plans import lake
-    from flowlens.session import new_run_dir
-
     w = Warehouse(spark, folder)
     staged = _build_lake(spark, folder, new_run_dir(spark, "expire_staged_days"))
     return lake.expire_staged_days(spark, staged, _given_facts(w))
@@ -388,110 +367,80 @@ def _all_tables(w: Warehouse) -> dict[str, DataFrame]:
 
 def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Key values held by more than one row, per table."""
-    from flowlens.operators import quality
-
     return quality.duplicate_keys(_all_tables(Warehouse(spark, folder)))
 
 
 def null_violations(spark: SparkSession, folder: str) -> DataFrame:
     """NULL counts of required columns, per table."""
-    from flowlens.operators import quality
-
     return quality.null_violations(_all_tables(Warehouse(spark, folder)))
 
 
 def orphan_block_places(spark: SparkSession, folder: str) -> DataFrame:
     """Blocks whose place ids point at no place."""
-    from flowlens.operators import quality
-
     w = Warehouse(spark, folder)
     return quality.orphan_block_places(w.blocks, w.locations)
 
 
 def owner_network_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per owner name: AS numbers, blocks and addresses."""
-    from flowlens.operators import quality
-
     return quality.owner_network_summary(Warehouse(spark, folder).asn)
 
 
 def duplicate_fact_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Exact repeated fact rows per table and day."""
-    from flowlens.operators import quality
-
     return quality.duplicate_fact_rows(_given_facts(Warehouse(spark, folder)))
 
 
 def uid_reuse_across_days(spark: SparkSession, folder: str) -> DataFrame:
     """Uids loaded on more than one day."""
-    from flowlens.operators import quality
-
     return quality.uid_reuse_across_days(Warehouse(spark, folder).packets)
 
 
 def late_loaded_flows(spark: SparkSession, folder: str) -> DataFrame:
     """Flows loaded under a day other than their event day."""
-    from flowlens.operators import quality
-
     return quality.late_loaded_flows(Warehouse(spark, folder).packets)
 
 
 def missing_endpoint_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Flows lacking an endpoint row, per day."""
-    from flowlens.operators import quality
-
     w = Warehouse(spark, folder)
     return quality.missing_endpoint_rows(w.packets, w.originate, w.response)
 
 
 def fact_rows_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per fact table and day."""
-    from flowlens.operators import quality
-
     return quality.fact_rows_by_day(_given_facts(Warehouse(spark, folder)))
 
 
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Total rows of every warehouse and lookup table."""
-    from flowlens.operators import quality
-
     return quality.table_row_counts(_all_tables(Warehouse(spark, folder)))
 
 
 def fact_count_parity(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the three facts hold the same number of rows."""
-    from flowlens.operators import quality
-
     w = Warehouse(spark, folder)
     return quality.fact_count_parity(w.packets, w.originate, w.response)
 
 
 def partition_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """The facts' loaded days side by side."""
-    from flowlens.operators import quality
-
     w = Warehouse(spark, folder)
     return quality.partition_alignment(w.packets, w.originate, w.response)
 
 
 def list_loaded_days(spark: SparkSession, folder: str) -> DataFrame:
     """Each fact's loaded days with label, bounds and position."""
-    from flowlens.operators import quality
-
     return quality.list_loaded_days(_given_facts(Warehouse(spark, folder)))
 
 
 def join_probe(spark: SparkSession, folder: str) -> DataFrame:
     """Whether at least one flow resolves through all six tables."""
-    from flowlens.operators import quality
-
     return quality.join_probe(fully_resolved_flows(spark, folder))
 
 
 def review_warehouse_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Alignment, parity and join probe as pass or fail."""
-    from flowlens.operators import quality
-
     return quality.review_warehouse_quality(
         partition_alignment(spark, folder), fact_count_parity(spark, folder), join_probe(spark, folder)
     )
@@ -502,9 +451,6 @@ def review_warehouse_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def traffic_report(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
     """The four report tables for a date range, written to a fresh folder and returned tagged."""
-    from flowlens.plans import reporting
-    from flowlens.session import new_run_dir
-
     w = Warehouse(spark, folder)
     out = new_run_dir(spark, "traffic_report")
     return reporting.traffic_report(w.packets, w.located, w.asn, w.codes, start, end, out)
@@ -515,30 +461,22 @@ def traffic_report(spark: SparkSession, folder: str, start=None, end=None) -> Da
 
 def approx_distinct_responders_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct responder networks and hosts per day."""
-    from flowlens.operators import approx
-
     w = Warehouse(spark, folder)
     return approx.approx_distinct_responders_by_day(w.packets, w.response)
 
 
 def approx_duration_quantiles_by_label(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate duration percentiles per detailed label."""
-    from flowlens.operators import approx
-
     return approx.approx_duration_quantiles_by_label(Warehouse(spark, folder).packets)
 
 
 def approx_heavy_responders(spark: SparkSession, folder: str) -> DataFrame:
     """Responder networks receiving at least one percent of all flows."""
-    from flowlens.operators import approx
-
     return approx.approx_heavy_responders(Warehouse(spark, folder).packets)
 
 
 def host_contact_components(spark: SparkSession, folder: str) -> DataFrame:
     """Connected components of the who-talked-to-whom host graph."""
-    from flowlens.operators import graph
-
     w = Warehouse(spark, folder)
     return graph.host_contact_components(w.originate, w.response)
 
@@ -555,9 +493,6 @@ def flow_label_classifier(spark: SparkSession, folder: str, cutoff: str = "2026-
 
     The fitted model and the accuracy/ROC report go to a fresh run folder.
     """
-    from flowlens.operators import learn
-    from flowlens.session import new_run_dir
-
     run = new_run_dir(spark, "flow_label_classifier")
     return learn.flow_label_classifier(
         _assembled(Warehouse(spark, folder)), cutoff, model_path=f"{run}/model", metrics_path=f"{run}/metrics"
@@ -566,17 +501,12 @@ def flow_label_classifier(spark: SparkSession, folder: str, cutoff: str = "2026-
 
 def detailed_label_classifier(spark: SparkSession, folder: str, cutoff: str = "2026-04-15") -> DataFrame:
     """Detailed-label predictions for malicious flows from ``cutoff`` on."""
-    from flowlens.operators import learn
-    from flowlens.session import new_run_dir
-
     run = new_run_dir(spark, "detailed_label_classifier")
     return learn.detailed_label_classifier(_assembled(Warehouse(spark, folder)), cutoff, model_path=f"{run}/model")
 
 
 def responder_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Responder networks scored by how unusual their busiest day is."""
-    from flowlens.operators import learn
-
     return learn.responder_anomaly_scores(Warehouse(spark, folder).packets)
 
 
