@@ -81,3 +81,11 @@ def test_ipv4_numbers_and_masks(spark):
 
 def test_day_labels_are_unpadded(spark):
     assert _one(spark, fx.day_label, dt.date(2026, 3, 9), "date") == "2026_3_9"
+
+
+def test_jvm_country_codes(spark):
+    from flowlens.sources.country_codes import jvm_country_codes
+
+    codes = {r["iso2"]: r["iso3"] for r in jvm_country_codes(spark).collect()}
+    assert codes["DE"] == "DEU" and codes["NA"] == "NAM" and codes["XK"] == "XKX"
+    assert len(codes) >= 249
