@@ -12,6 +12,7 @@ from flowlens.sources.capture_tree import read_capture_tree
 LANDED = dt.datetime(2026, 3, 1, 12, 0, 0)
 
 
+# The log lines below, including the malformed ones, are made up for the test.
 def flow(ts="1770000000.5", uid="C1", orig="192.168.0.9", oport="1025", resp="240.0.1.7", rport="23",
          missed="0", field21="-   Malicious   Attack", history="S", extra=()):
     fields = [ts, uid, orig, oport, resp, rport, "tcp", "-", "1.25", "40", "0", "S0", "-", "-", missed, history,

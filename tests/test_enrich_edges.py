@@ -10,6 +10,7 @@ BLOCK = "network string, geoname_id bigint, registered_country_geoname_id bigint
 PLACE = "geoname_id bigint, locale_code string, continent_code string, continent_name string, country_iso_code string, country_name string, subdivision_1_iso_code string, subdivision_1_name string, subdivision_2_iso_code string, subdivision_2_name string, city_name string, metro_code string, time_zone string, is_in_european_union int"
 
 
+# Flows, blocks, places and owners here are made up for the test.
 def flows(spark, rows):
     import datetime as dt
 

@@ -14,6 +14,7 @@ from flowlens.streaming import attacks, ingest, port_scan, watermark
 LINES = "path string, line_no bigint, line string, landed_at timestamp"
 
 
+# Log lines and landing times here are made up for the test.
 def line(ts, uid, orig="192.168.0.9", resp="240.0.1.7", rport="23", state="SF", field21="-   Malicious   Attack"):
     return "\t".join(
         [f"{ts}.5", uid, orig, "1025", resp, rport, "tcp", "-", "1.0", "40", "0", state, "-", "-", "0", "S",
