@@ -44,7 +44,10 @@ def flow_features(flows: DataFrame) -> DataFrame:
         "f_resp_v6": F.col("response_host").contains(":").cast("double"),
     }
     for ch in "ShADadFfRrTt":
-        numeric[f"f_hist_{ch}{'u' if ch.isupper() else 'l'}"] = F.length(history) - F.length(F.regexp_replace(history, ch, ""))
+        # Occurrences of one history letter: plain text replace, no regex.
+        numeric[f"f_hist_{ch}{'u' if ch.isupper() else 'l'}"] = F.length(history) - F.length(
+            F.replace(history, F.lit(ch), F.lit(""))
+        )
     out = flows
     for name, expr in numeric.items():
         out = out.withColumn(name, expr.cast("double"))
