@@ -9,8 +9,8 @@ watermarked de-duplication. The watermark's allowed lateness bounds the
 state: windows older than it are closed and forgotten, so it must cover
 how late capture files land.
 
-After each micro-batch, windows that changed are merged into the
-published result, a new version per batch.
+After each micro-batch, the scan windows that changed are published as a
+new version; readers take each window's newest version.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flowlens.functions import epoch_timestamp
 from flowlens.operators import captures
-from flowlens.streaming.files import DEFAULT_FILES_PER_TRIGGER, landed_lines, latest_version, write_version
+from flowlens.streaming.files import DEFAULT_FILES_PER_TRIGGER, landed_lines, read_versioned, write_version
 
 SCAN_STATES = ("S0", "REJ", "RSTOS0", "SH")
 MIN_RESPONDERS = 20
@@ -58,13 +58,13 @@ def port_scan_windows(flows: DataFrame, min_responders: int = MIN_RESPONDERS) ->
 
 
 def merge_scans(updated: DataFrame, batch_id: int, out: str, min_responders: int = MIN_RESPONDERS) -> None:
-    """Fold the windows a batch changed into the published scans (a new version)."""
-    spark = updated.sparkSession
-    keys = ["originate_host", "window_start"]
-    fresh = updated.where(F.col("responders") >= min_responders)
-    prev = latest_version(spark, out, batch_id)
-    merged = fresh if prev is None else prev.join(updated.select(*keys), keys, "left_anti").unionByName(fresh)
-    write_version(merged.coalesce(1), out, batch_id)
+    """Publish the scan windows this batch changed as version ``batch_id``.
+
+    Only changed windows are written, so a batch costs what it changed, not
+    the size of everything found so far. A window's counts only grow, so the
+    newest version holding a window is its current state.
+    """
+    write_version(updated.where(F.col("responders") >= min_responders), out, batch_id)
 
 
 def stream_port_scan_windows(
@@ -96,8 +96,12 @@ def stream_port_scan_windows(
 
 
 def published_scans(spark: SparkSession, out: str) -> DataFrame:
-    """The newest published scan windows."""
-    scans = latest_version(spark, out, 2**62)
-    if scans is None:
+    """Every scan window found so far, each at its newest published counts."""
+    versions = read_versioned(spark, out)
+    if versions is None:
         return spark.createDataFrame([], RESULT_SCHEMA)
-    return scans.select(*[c.split()[0] for c in RESULT_SCHEMA.split(", ")])
+    values = ["window_end", "responders", "ports", "attempts"]
+    newest = versions.groupBy("originate_host", "window_start").agg(
+        F.max_by(F.struct(*values), F.col("batch_id")).alias("v")
+    )
+    return newest.select("originate_host", "window_start", *[F.col(f"v.{c}").alias(c) for c in values])
