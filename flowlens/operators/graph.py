@@ -58,7 +58,19 @@ def _bucketed(df: DataFrame, key: str, buckets: int, folder: str, names: list[st
     return df.sparkSession.table(name)
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+#: Edge rows per bucket when sizing the bucketed tables.
+ROWS_PER_BUCKET = 4_000_000
+
+
+def bucket_count(spark, expected_rows: int) -> int:
+    """Buckets for about ``expected_rows`` edges: one per ``ROWS_PER_BUCKET``, at most the shuffle partitions."""
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(most, -(-expected_rows // ROWS_PER_BUCKET)))
+
+
+def connected_components(
+    vertices: DataFrame, edges: DataFrame, max_rounds: int = 200, buckets: int | None = None
+) -> DataFrame:
     """``id, component``: the smallest vertex id (code-point order) of each vertex's component.
 
     The edge table is written once, bucketed by source; every round's labels
@@ -69,7 +81,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     """
     spark = vertices.sparkSession
     run = new_run_dir(spark, "components")
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if buckets is None:
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     names: list[str] = []
     try:
         both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
@@ -101,6 +114,10 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
 
 def host_contact_components(originate: DataFrame, response: DataFrame) -> DataFrame:
     """One row per host: its component (smallest host in it) and the component's size."""
-    comps = connected_components(contact_vertices(originate, response), contact_edges(originate, response))
+    # The endpoint row count bounds the edge count and is cheap to read.
+    buckets = bucket_count(originate.sparkSession, originate.count())
+    comps = connected_components(
+        contact_vertices(originate, response), contact_edges(originate, response), buckets=buckets
+    )
     sizes = comps.groupBy("comp").agg(F.count(F.lit(1)).alias("component_size"))
     return comps.join(sizes, "comp").select(F.col("id").alias("host"), F.col("comp").alias("component"), "component_size")
