@@ -1 +1,3 @@
-"""flowlens streaming."""
+"""Structured Streaming jobs over landing folders: exactly-once ingest into
+the lake, live Attack counts, daily counts with a watermark that counts late
+flows, and port-scan windows."""
