@@ -334,3 +334,23 @@ def new_responder_networks_by_day(packets: DataFrame) -> DataFrame:
         )
         .orderBy("insert_date")
     )
+
+
+def attacked_services(packets: DataFrame, originate: DataFrame, response: DataFrame) -> DataFrame:
+    """Attack flows per responder port, protocol and service, with distinct target hosts.
+
+    Shows which services attacks aim at. Only Attack flows enter the
+    endpoint join, and the label filter reaches the flow scan.
+    """
+    flows = assemble_flows(
+        filter_label(packets, ATTACK),
+        originate,
+        response,
+        packet_columns=["uid", "insert_date", "protocol", "service"],
+        endpoint_fields=["host", "port"],
+    )
+    return (
+        flows.groupBy("response_port", "protocol", "service")
+        .agg(F.count(F.lit(1)).alias("attack_flows"), F.count_distinct("response_host").alias("targets"))
+        .orderBy(F.col("attack_flows").desc(), "response_port", "protocol", "service")
+    )

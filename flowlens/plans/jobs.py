@@ -522,3 +522,9 @@ def weekly_attack_trend_by_country(spark: SparkSession, folder: str, start=None,
 def new_responder_networks_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Responder networks first seen on each day, with that day's flows."""
     return reports.new_responder_networks_by_day(Warehouse(spark, folder).packets)
+
+
+def attacked_services(spark: SparkSession, folder: str) -> DataFrame:
+    """Attack flows per responder port, protocol and service."""
+    w = Warehouse(spark, folder)
+    return reports.attacked_services(w.packets, w.originate, w.response)
