@@ -291,9 +291,11 @@ def enrich_geo_by_containment(
         locations.select(F.col("geoname_id").alias("place_id"), "country_iso_code", "country_name"), max_rows
     )
     located = best.join(places, best["geoname_id"] == places["place_id"], "left").drop("place_id")
-    # One row per distinct matched host: broadcast when its size allows, so
-    # a hot responder does not skew a shuffle join with the responder rows.
-    joined = rows.join(broadcast_if_small(located, max_rows), "host", "left")
+    # One row per matched host, derived at run time: adaptive execution sees
+    # its real size after it is computed and broadcasts it when small, or
+    # keeps a shuffle join and splits a hot responder's partition. A row
+    # count here would compute the whole mapping twice.
+    joined = rows.join(located, "host", "left")
     return joined.select(
         "uid", "insert_date", "host", "city_network", "prefix_length", "geoname_id", "country_iso_code", "country_name"
     )
