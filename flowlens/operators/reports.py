@@ -80,9 +80,17 @@ def country_counts(
     flows = in_day_range(packets, start, end)
     if label is not None:
         flows = filter_label(flows, label)
-    located_counts = attach_places(per_network(flows), located, COUNTRY_KEYS, max_rows)
-    counts = _sum_by(located_counts, COUNTRY_KEYS, ["flows"]).withColumnRenamed("flows", "count")
-    result = add_iso3(counts, codes, max_rows).select(*COUNTRY_KEYS, "count", "iso3")
+    return countries_from_network_counts(per_network(flows), located, codes, max_rows=max_rows)
+
+
+def countries_from_network_counts(
+    counts: DataFrame, located: DataFrame, codes: DataFrame, measure: str = "flows", max_rows: int | None = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
+    """Country report from flows already counted per ``response_network_id`` (column ``measure``)."""
+    per_key = counts.select("response_network_id", F.col(measure).alias("flows"))
+    located_counts = attach_places(per_key, located, COUNTRY_KEYS, max_rows)
+    summed = _sum_by(located_counts, COUNTRY_KEYS, ["flows"]).withColumnRenamed("flows", "count")
+    result = add_iso3(summed, codes, max_rows).select(*COUNTRY_KEYS, "count", "iso3")
     return sort_by_count(result, COUNTRY_KEYS)
 
 
@@ -139,7 +147,20 @@ def owner_attack_counts(
 ) -> DataFrame:
     """Attack flows summed by ``keys`` over owners found through the matched block."""
     flows = filter_label(in_day_range(packets, start, end), ATTACK)
-    geo = attach_places(per_network(flows), located, ["city_network"] + COUNTRY_KEYS, max_rows, keep_block_key=True)
+    return owners_from_network_counts(per_network(flows), located, asn, keys, max_rows=max_rows)
+
+
+def owners_from_network_counts(
+    counts: DataFrame,
+    located: DataFrame,
+    asn: DataFrame,
+    keys: list[str],
+    measure: str = "flows",
+    max_rows: int | None = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Counts per ``response_network_id`` summed by ``keys`` over owners found through the matched block."""
+    per_key = counts.select("response_network_id", F.col(measure).alias("flows"))
+    geo = attach_places(per_key, located, ["city_network"] + COUNTRY_KEYS, max_rows, keep_block_key=True)
     owned = attach_owner_via_block(geo, asn, max_rows)
     return _sum_by(owned, keys, ["flows"]).withColumnRenamed("flows", "count")
 
