@@ -14,6 +14,8 @@ log paths it has consumed, partitioned by micro-batch id:
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,14 +48,19 @@ def read_versioned(spark: SparkSession, path: str, before: int | None = None) ->
 
 
 def latest_version(spark: SparkSession, path: str, before: int) -> DataFrame | None:
-    """The rows of the newest ``batch_id`` partition below ``before``."""
-    df = read_versioned(spark, path, before)
+    """The rows of the newest ``batch_id`` partition below ``before``.
+
+    The newest version is found from the file listing, so reading the state
+    costs one version's data however many batches came before.
+    """
+    df = read_versioned(spark, path)
     if df is None:
         return None
-    newest = df.agg(F.max("batch_id")).first()[0]
-    if newest is None:
+    ids = {int(m.group(1)) for f in df.inputFiles() if (m := re.search(r"/batch_id=(\d+)/", f))}
+    ids = {i for i in ids if i < before}
+    if not ids:
         return None
-    return df.where(F.col("batch_id") == newest).drop("batch_id")
+    return df.where(F.col("batch_id") == max(ids)).drop("batch_id")
 
 
 def write_version(df: DataFrame, path: str, batch_id: int, partitions: tuple[str, ...] = ()) -> None:
