@@ -236,17 +236,23 @@ def load_days(
     """
     rows = facts.stamp_insert_date(_lake_range(read_lake(spark, lake), start, end))
     tables = facts.fact_tables(rows)
+    # One small row per staged day, kept in memory while the facts are written.
     staged = staged_days(_lake_range(read_lake(spark, lake), start, end)).cache()
-    if staged.limit(1).count() == 0:
+    try:
+        if staged.limit(1).count() == 0:
+            return spark.createDataFrame(
+                [], "table_name string, insert_date date, staged_rows bigint, loaded_rows bigint, ok boolean"
+            )
+        for name, df in tables.items():
+            write_fact_days(df, f"{warehouse}/{name}")
+        loaded = {name: _in_range(read_fact(spark, warehouse, name), start, end) for name in tables}
+        # Checkpointed: the report stays valid however the tables change later.
+        shared_dir(spark)
+        report = reconcile(staged, fact_day_counts(loaded)).withColumnRenamed("day", "insert_date").checkpoint()
+    finally:
         staged.unpersist()
-        return spark.createDataFrame([], "table_name string, insert_date date, staged_rows bigint, loaded_rows bigint, ok boolean")
-    for name, df in tables.items():
-        write_fact_days(df, f"{warehouse}/{name}")
-    loaded = {name: _in_range(read_fact(spark, warehouse, name), start, end) for name in tables}
-    report = reconcile(staged, fact_day_counts(loaded)).withColumnRenamed("day", "insert_date").cache()
     if check:
         raise_on_failures(report, "load")
-    staged.unpersist()
     return report
 
 
