@@ -129,3 +129,19 @@ def test_capture_tree_files_round_trip(spark, scratch):
         assert got == expected
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_log_files_parse_like_the_line_table(spark, scratch):
+    import os
+
+    from flowlens.plans.lake import read_conn_log_files
+
+    rel = "Malware-Capture-3-1/bro/conn.c.log"
+    lines = ["#open\tx", flow(uid="F1"), flow(uid="F2", oport="-"), "1770000000.1\tF3\tcut", "#close\tx"]
+    os.makedirs(os.path.join(scratch, os.path.dirname(rel)))
+    with open(os.path.join(scratch, rel), "w") as fh:
+        fh.write("\n".join(lines) + "\n")
+    from_files = sorted(tuple(r) for r in read_conn_log_files(spark, scratch).collect())
+    table = tree(spark, [(rel, n + 1, line) for n, line in enumerate(lines)])
+    from_table = sorted(tuple(r) for r in captures.read_conn_log(table).collect())
+    assert from_files == from_table and len(from_files) == 3
