@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from flowlens.operators import enrich, reports
 from flowlens.sources import lookups
 
@@ -86,3 +88,35 @@ def test_containment_prefers_the_longest_prefix(spark):
     )
     got = {row["uid"]: (row["city_network"], row["prefix_length"]) for row in enrich.enrich_geo_by_containment(r, b, p).collect()}
     assert got == {"x": ("10.0.4.128/25", 25), "y": ("10.0.0.0/16", 16), "z": (None, None), "w": ("10.0.4.0/25", 25)}
+
+
+def test_a_uid_on_two_days_joins_per_day(spark):
+    import datetime as dt
+
+    endpoint = "uid string, host string, port int, bytes string, local string, packets bigint, ip_bytes bigint, insert_date date"
+    days = [dt.date(2026, 5, 9), dt.date(2026, 10, 1)]
+    p = flows(spark, [("U", "10.0.0", "Attack")]).drop("insert_date")
+    p = p.withColumn("insert_date", F.explode(F.array(*[F.lit(d) for d in days])))
+    o = spark.createDataFrame([("U", "192.168.0.1", 1, "-", "-", 1, 1, d) for d in days], endpoint)
+    r = spark.createDataFrame([("U", "240.0.0.1", 2, "-", "-", 1, 1, d) for d in days], endpoint)
+    assembled = enrich.assemble_flows(p, o, r)
+    assert assembled.count() == 2
+    assert len(set(assembled.columns)) == len(assembled.columns) == 26
+
+
+def test_loaded_days_are_ordered_by_date_and_gaps_show(spark):
+    import datetime as dt
+
+    from flowlens.operators import quality
+
+    def table(ds):
+        return spark.createDataFrame([(d,) for d in ds], "insert_date date")
+
+    p = table([dt.date(2026, 10, 1), dt.date(2026, 5, 9)])
+    o = table([dt.date(2026, 5, 9), dt.date(2026, 10, 1)])
+    r = table([dt.date(2026, 5, 9)])
+    listed = {(x["table_name"], x["insert_date"]): (x["position"], x["day_label"]) for x in quality.list_loaded_days({"packets": p}).collect()}
+    assert listed[("packets", dt.date(2026, 5, 9))] == (1, "2026_5_9")
+    assert listed[("packets", dt.date(2026, 10, 1))] == (2, "2026_10_1")
+    aligned = {x["insert_date"]: x["aligned"] for x in quality.partition_alignment(p, o, r).collect()}
+    assert aligned == {dt.date(2026, 5, 9): True, dt.date(2026, 10, 1): False}
