@@ -151,14 +151,20 @@ def duplicate_fact_rows(
 
 
 def uid_reuse_across_days(packets: DataFrame) -> DataFrame:
-    """Uids present on two or more load days."""
+    """Uids present on two or more load days.
+
+    Rows are first counted per ``(uid, insert_date)`` with a map-side
+    partial count, so even a uid holding a large share of all rows reaches
+    the second aggregation as one row per day.
+    """
+    per_day = packets.groupBy("uid", "insert_date").agg(F.count(F.lit(1)).alias("n"))
     return (
-        packets.groupBy("uid")
+        per_day.groupBy("uid")
         .agg(
-            F.count_distinct("insert_date").alias("days"),
+            F.count("insert_date").alias("days"),
             F.min("insert_date").alias("first_day"),
             F.max("insert_date").alias("last_day"),
-            F.count(F.lit(1)).alias("rows"),
+            F.sum("n").cast("bigint").alias("rows"),
         )
         .where(F.col("days") >= 2)
     )
