@@ -82,10 +82,16 @@ def stream_port_scan_windows(
         captures.clean_flows(lines, keep=["path", "line_no"], dedupe=False)
         .withColumn("event_time", epoch_timestamp("timestamp"))
         .where(F.col("event_time").isNotNull())
+    )
+    # Only failed TCP attempts enter the de-duplication state, keyed by the
+    # line's (path, line_no); the rest of the traffic never reaches state.
+    attempts = (
+        scan_attempts(flows)
+        .select("path", "line_no", "event_time", "originate_host", "response_host", "response_port")
         .withWatermark("event_time", allowed_lateness)
         .dropDuplicatesWithinWatermark(["path", "line_no"])
     )
-    counts = window_counts(scan_attempts(flows))
+    counts = window_counts(attempts)
     writer = (
         counts.writeStream.outputMode("update")
         .foreachBatch(lambda df, bid: merge_scans(df, bid, out))
