@@ -20,6 +20,7 @@ from flowlens.sources.tables import TableFolder, in_day_range
 
 class Warehouse:
     """The warehouse and lookup tables of one folder, with keys added."""
+
     def __init__(self, spark: SparkSession, folder: str):
         use_utc(spark)
         self.spark = spark
