@@ -99,15 +99,18 @@ def flow_label_classifier(
     if model_path:
         model.write().overwrite().save(model_path)
     classes = model.stages[-2].labels  # alphabetical: Benign, Malicious
-    malicious = classes.index("Malicious") if "Malicious" in classes else 1
     scored = model.transform(flow_features(test))
-    prob = vector_to_array("probability")
+    if "Malicious" in classes and len(classes) > 1:
+        score = vector_to_array("probability")[classes.index("Malicious")]
+    else:
+        # Training days held a single class: every later flow gets that class.
+        score = F.lit(1.0 if classes == ["Malicious"] else 0.0)
     result = scored.select(
         "uid",
         "insert_date",
         "label",
-        F.when(prob[malicious] >= 0.5, F.lit("Malicious")).otherwise(F.lit("Benign")).alias("predicted_label"),
-        prob[malicious].alias("score"),
+        F.when(score >= 0.5, F.lit("Malicious")).otherwise(F.lit("Benign")).alias("predicted_label"),
+        score.cast("double").alias("score"),
     )
     if metrics_path:
         label_metrics(result).write.mode("overwrite").parquet(metrics_path)

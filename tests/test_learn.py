@@ -35,3 +35,18 @@ def test_anomaly_scores_flag_a_burst(spark):
     got = {r["response_network_id"]: r for r in learn.responder_anomaly_scores(packets).collect()}
     assert got["240.0.9"]["anomalous"] and not got["240.0.1"]["anomalous"]
     assert got["240.0.9"]["peak_day"] == dt.date(2026, 3, 21)
+
+
+def test_single_class_training_days_still_score(spark, small):
+    from pyspark.sql import functions as F
+
+    flows = enrich.assemble_flows(
+        read_table(spark, small, "packets"),
+        read_table(spark, small, "originate_packets"),
+        read_table(spark, small, "response_packets"),
+    )
+    # Keep only malicious flows before the cut-off, so training sees one class.
+    one_class = flows.where((F.col("insert_date") >= F.lit("2026-04-15").cast("date")) | (F.col("label") == "Malicious"))
+    scored = learn.flow_label_classifier(one_class)
+    assert scored.where("score != 1.0 or predicted_label != 'Malicious'").count() == 0
+    assert scored.count() == one_class.where("insert_date >= date'2026-04-15' and label in ('Malicious', 'Benign')").count()
