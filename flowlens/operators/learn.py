@@ -127,7 +127,9 @@ def label_metrics(scored: DataFrame) -> DataFrame:
     )
 
 
-def detailed_label_classifier(flows: DataFrame, cutoff: str = "2026-04-15", model_path: str | None = None) -> DataFrame:
+def detailed_label_classifier(
+    flows: DataFrame, cutoff: str = "2026-04-15", model_path: str | None = None, metrics_path: str | None = None
+) -> DataFrame:
     """Predict the detailed behaviour label of malicious flows (later days, model from earlier days).
 
     Returns ``uid, insert_date, detailed_label, predicted_detailed_label,
@@ -141,13 +143,24 @@ def detailed_label_classifier(flows: DataFrame, cutoff: str = "2026-04-15", mode
     classes = model.stages[-2].labels
     names = F.array(*[F.lit(c) for c in classes])
     scored = model.transform(flow_features(test))
-    return scored.select(
+    result = scored.select(
         "uid",
         "insert_date",
         "detailed_label",
         F.get(names, F.col("prediction").cast("int")).alias("predicted_detailed_label"),
         F.array_max(vector_to_array("probability")).alias("confidence"),
     )
+    if metrics_path:
+        per_label_recall(result).write.mode("overwrite").parquet(metrics_path)
+    return result
+
+
+def per_label_recall(scored: DataFrame) -> DataFrame:
+    """Per true detailed label: scored rows, correctly predicted rows and their share."""
+    hit = F.col("detailed_label") == F.col("predicted_detailed_label")
+    return scored.groupBy("detailed_label").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(hit).alias("correct")
+    ).withColumn("recall", F.col("correct") / F.col("rows"))
 
 
 def multiclass_accuracy(scored: DataFrame) -> float:

@@ -503,7 +503,9 @@ def flow_label_classifier(spark: SparkSession, folder: str, cutoff: str = "2026-
 def detailed_label_classifier(spark: SparkSession, folder: str, cutoff: str = "2026-04-15") -> DataFrame:
     """Detailed-label predictions for malicious flows from ``cutoff`` on."""
     run = new_run_dir(spark, "detailed_label_classifier")
-    return learn.detailed_label_classifier(_assembled(Warehouse(spark, folder)), cutoff, model_path=f"{run}/model")
+    return learn.detailed_label_classifier(
+        _assembled(Warehouse(spark, folder)), cutoff, model_path=f"{run}/model", metrics_path=f"{run}/metrics"
+    )
 
 
 def responder_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:

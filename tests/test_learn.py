@@ -50,3 +50,16 @@ def test_single_class_training_days_still_score(spark, small):
     scored = learn.flow_label_classifier(one_class)
     assert scored.where("score != 1.0 or predicted_label != 'Malicious'").count() == 0
     assert scored.count() == one_class.where("insert_date >= date'2026-04-15' and label in ('Malicious', 'Benign')").count()
+
+
+def test_detailed_classifier_reports_recall(spark, medium, scratch):
+    flows = enrich.assemble_flows(
+        read_table(spark, medium, "packets"),
+        read_table(spark, medium, "originate_packets"),
+        read_table(spark, medium, "response_packets"),
+    )
+    scored = learn.detailed_label_classifier(flows, metrics_path=f"{scratch}/metrics").cache()
+    assert learn.multiclass_accuracy(scored) >= 0.8
+    recall = {r["detailed_label"]: r for r in spark.read.parquet(f"{scratch}/metrics").collect()}
+    assert sum(r["rows"] for r in recall.values()) == scored.count()
+    assert all(0.0 <= r["recall"] <= 1.0 for r in recall.values())
