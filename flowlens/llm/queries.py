@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.llm import license_scan, mixing, quality_rules, url_filter, warc
+from flowlens.llm import jaccard_join, license_scan, mixing, multi_index, packing, quality_rules, toxicity, url_filter, warc
 from flowlens.session import new_run_dir
 
 
@@ -20,6 +20,12 @@ def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
     return url_filter.judge(pages, rules).drop("url")
 
 
+def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every piece of a tokenised document with its place in a sequence."""
+    cut = packing.pieces(_table(spark, folder, "documents"))
+    return packing.pack(cut.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
 def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its licence phrases and labels."""
     found = license_scan.scan(_table(spark, folder, "documents"))
@@ -47,6 +53,35 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.mix(docs, mixing.tempered_rates(docs))
 
 
+def held_out(key: str = "doc_id"):
+    """Whether a document is kept out of fitting, to test on."""
+    return F.crc32(F.col(key).cast("string")) % 5 == 0
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.Model:
+    """The model that the folder's labels give, less those held out."""
+    labels = _table(spark, folder, "labels").where(~held_out())
+    return toxicity.fit(_table(spark, folder, "documents"), labels)
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity and the number of its toxic passages."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    scored = toxicity.score(docs, toxicity_model(spark, folder))
+    return scored.select(
+        "doc_id",
+        held_out().alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+        F.size("passages").alias("n_passages"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return multi_index.search(_table(spark, folder, "embeddings"), lambda key: key % 20 == 0)
+
+
 def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's measurements, failed rules and verdict."""
     entries = quality_rules.ledger(_table(spark, folder, "documents"))
@@ -59,6 +94,11 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def link_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the group of near duplicates that it belongs to."""
+    return jaccard_join.near_duplicates(_table(spark, folder, "documents"))
+
+
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every page as it comes back from the archives it was written to."""
     archives = warc.write_archives(_table(spark, folder, "pages"), new_run_dir(spark, "warc"))
