@@ -32,7 +32,7 @@ CAPACITY = 2048
 GRAIN = 16
 #: The linear program ends once it is proven this close to its optimum.
 GAP = 0.001
-#: Steps after which the basis is inverted afresh, to shed rounding errors.
+#: Steps after which the inverted basis is corrected for rounding errors.
 REFRESH = 50
 #: Pieces of one class ranked in one task, about.
 RANKED = 100_000
@@ -45,11 +45,11 @@ BATCH_BYTES = 8 << 20
 # Tokens
 
 
-class WordIds:
-    """Token ids of texts, word by word, for tokenizers that drop white space.
+class WordIds(dict[str, bytes]):
+    """Token ids of words, encoded when first looked up.
 
-    Such a tokenizer gives a text the ids of its words in a row, so each word
-    is encoded once and looked up from then on.
+    For tokenizers that drop white space: such a tokenizer gives a text the
+    ids of its words in a row. Ids are unsigned little-endian 32-bit numbers.
     """
 
     PLAIN = re.compile(r"([A-Za-z]+)([.,]?)")
@@ -58,30 +58,22 @@ class WordIds:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
 
-    def _encode(self, word: str) -> bytes:
+    def __missing__(self, word: str) -> bytes:
         plain = self.PLAIN.fullmatch(word)
         if plain and word != plain[1].lower():
-            return self[plain[1].lower()] + (self.tokenizer_ids(plain[2]) if plain[2] else b"")
-        if plain:  # needs neither normalising nor splitting
-            return np.array([t.id for t in self.tokenizer.model.tokenize(word)], dtype="<u4").tobytes()
-        return self.tokenizer_ids(word)
-
-    def tokenizer_ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-
-    def __getitem__(self, word: str) -> bytes:
-        ids = self.known.get(word)
-        if ids is None:
-            ids = self._encode(word)
-            if len(self.known) >= CACHED:
-                self.known.clear()
-            self.known[word] = ids
+            ids = self[plain[1].lower()] + (self[plain[2]] if plain[2] else b"")
+        elif plain:  # needs neither normalising nor splitting
+            ids = np.array([t.id for t in self.tokenizer.model.tokenize(word)], dtype="<u4").tobytes()
+        else:
+            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        if len(self) >= CACHED:
+            self.clear()
+        self[word] = ids
         return ids
 
     def of(self, text: str) -> bytes:
-        """The ids of ``text`` as unsigned little-endian 32-bit numbers."""
+        """The ids of a whole text."""
         return b"".join([self[word] for word in text.replace("\n", " ").split(" ")])
 
 
@@ -148,6 +140,11 @@ def best_pattern(prices: np.ndarray) -> tuple[float, np.ndarray]:
     return best[room], counts
 
 
+def _times(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """A small product on one thread, since Spark keeps the others busy."""
+    return np.einsum("ij,j...->i...", a, b)
+
+
 def cutting_plan(demand: dict[int, int], room: int) -> list[tuple[int, dict[int, int]]]:
     """Patterns that hold every piece: times used, and pieces of each size."""
     sizes = np.array(sorted(demand), dtype=int)
@@ -157,18 +154,17 @@ def cutting_plan(demand: dict[int, int], room: int) -> list[tuple[int, dict[int,
     # Start with patterns of one size each: a feasible basis.
     columns = np.diag(room // sizes).astype(float)
     inverse = np.diag(1 / (room // sizes))
-    amounts = inverse @ wanted
+    amounts = _times(inverse, wanted)
     for step in range(1, 40 * len(sizes)):
         if step % REFRESH == 0:
-            inverse = np.linalg.inv(columns)
-            amounts = np.maximum(inverse @ wanted, 0)
+            inverse = 2 * inverse - _times(_times(inverse, columns), inverse)
         prices = np.full(room + 1, -1.0)
         prices[sizes] = inverse.sum(axis=0)
         value, counts = best_pattern(prices)
         if value <= 1 + GAP:
             break
         entering = counts[sizes]
-        change = inverse @ entering
+        change = _times(inverse, entering)
         ratio = np.full(len(sizes), np.inf)
         np.divide(amounts, change, out=ratio, where=change > 1e-9)
         leaving = int(ratio.argmin())
@@ -176,7 +172,7 @@ def cutting_plan(demand: dict[int, int], room: int) -> list[tuple[int, dict[int,
         inverse -= np.outer(change, row)
         inverse[leaving] = row
         columns[:, leaving] = entering
-        amounts = np.maximum(inverse @ wanted, 0)
+        amounts = np.maximum(_times(inverse, wanted), 0)
     times = np.floor(amounts + 1e-6).astype(int)
     left = {int(s): demand[s] for s in sizes}
     plan = []
