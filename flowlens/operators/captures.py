@@ -292,13 +292,14 @@ def capture_file_inventory(
     conn_lines: DataFrame, excluded: Iterable[str] = schemas.HONEYPOT_CAPTURES
 ) -> DataFrame:
     """One audit row per log file: capture, landing, line counts, day range, closure."""
-    lines = distinct_lines(conn_lines.select("path", "line_no", "line", "landed_at"), conn_lines)
+    lines = distinct_lines(conn_lines.select("path", "line_no", "line"), conn_lines)
+    # A repeated line can have landed at another time, so all rows count here.
+    landed = conn_lines.groupBy("path").agg(F.min("landed_at").alias("landed_at"))
     text = strip_carriage_return("line")
     is_data = (text != "") & ~text.startswith("#")
     field1 = F.substring_index(text, "\t", 1)
     data_day = F.when(is_data & field1.rlike(TS_WITH_FRACTION), epoch_date(epoch_seconds(field1)))
     per_file = lines.groupBy("path").agg(
-        F.min("landed_at").alias("landed_at"),
         F.count(F.lit(1)).alias("total_lines"),
         F.count_if(F.col("line").startswith("#")).alias("comment_lines"),
         F.count_if(is_data).alias("data_lines"),
@@ -307,7 +308,7 @@ def capture_file_inventory(
         F.max(data_day).alias("last_day"),
     )
     capture = capture_of("path")
-    return per_file.select(
+    return per_file.join(landed, "path").select(
         "path",
         capture.alias("capture"),
         (F.size(F.split("path", "/", -1)) - 1).cast("int").alias("depth"),

@@ -1,21 +1,14 @@
 """Connected components of the host contact graph.
 
-Vertices are hosts; an edge joins the two endpoints of a flow. Components
-are found by iterative minimum-label propagation with pointer jumping, each
-round a join and an aggregation over the edge and label tables. Edges and
-each round's labels are written as bucketed tables in the shared checkpoint
-folder: the edges are never shuffled again, lineage stays short, and a lost
-executor only repeats the current round.
+Vertices are hosts; an edge joins the two endpoints of a flow.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.session import new_run_dir
+from flowlens.operators.components import connected_components
 
 
 def contact_edges(originate: DataFrame, response: DataFrame) -> DataFrame:
@@ -36,88 +29,10 @@ def contact_vertices(originate: DataFrame, response: DataFrame) -> DataFrame:
     )
 
 
-def _bucketed(df: DataFrame, key: str, buckets: int, folder: str, names: list[str]) -> DataFrame:
-    """Write ``df`` bucketed by ``key`` as a table stored in ``folder`` and read it back.
-
-    A bucketed table keeps its hash layout when read, so joins on ``key``
-    with another table of the same bucket count need no shuffle; writing it
-    also cuts the lineage of iterative plans. The table name is added to
-    ``names`` so the caller can drop the catalog entries afterwards.
-    """
-    name = f"flowlens_{uuid.uuid4().hex}"
-    # Hash-partitioning by the key into as many partitions as buckets puts
-    # each bucket in exactly one task, so each bucket is one file.
-    (
-        df.repartition(buckets, key)
-        .write.bucketBy(buckets, key)
-        .sortBy(key)
-        .option("path", folder)
-        .saveAsTable(name)
-    )
-    names.append(name)
-    return df.sparkSession.table(name)
-
-
-#: Edge rows per bucket when sizing the bucketed tables.
-ROWS_PER_BUCKET = 4_000_000
-
-
-def bucket_count(spark, expected_rows: int) -> int:
-    """Buckets for about ``expected_rows`` edges: one per ``ROWS_PER_BUCKET``, at most the shuffle partitions."""
-    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(most, -(-expected_rows // ROWS_PER_BUCKET)))
-
-
-def connected_components(
-    vertices: DataFrame, edges: DataFrame, max_rounds: int = 200, buckets: int | None = None
-) -> DataFrame:
-    """``id, component``: the smallest vertex id (code-point order) of each vertex's component.
-
-    The edge table is written once, bucketed by source; every round's labels
-    are written bucketed by vertex with the same bucket count, so the
-    edge-label join never moves the edges. Each round stores the new labels
-    with the old ones, so convergence is checked by scanning that table.
-    Tables are stored in a fresh folder under the shared checkpoint folder.
-    """
-    spark = vertices.sparkSession
-    run = new_run_dir(spark, "components")
-    if buckets is None:
-        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    names: list[str] = []
-    try:
-        both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        both = _bucketed(both, "src", buckets, f"{run}/edges", names)
-        labels = _bucketed(vertices.select("id", F.col("id").alias("comp")), "id", buckets, f"{run}/labels-0", names)
-        for round_no in range(1, max_rounds + 1):
-            neighbour_min = (
-                both.join(labels, both["src"] == labels["id"])
-                .groupBy(F.col("dst").alias("id"))
-                .agg(F.min("comp").alias("m"))
-            )
-            hooked = labels.join(neighbour_min, "id", "left").select(
-                "id", F.col("comp").alias("old"), F.least("comp", F.coalesce("m", "comp")).alias("comp")
-            )
-            parent = hooked.select(F.col("id").alias("pid"), F.col("comp").alias("pcomp"))
-            jumped = hooked.join(parent, hooked["comp"] == parent["pid"], "left").select(
-                "id", "old", F.least("comp", F.coalesce("pcomp", "comp")).alias("comp")
-            )
-            folder = f"{run}/labels-{round_no}"
-            jumped = _bucketed(jumped, "id", buckets, folder, names)
-            if jumped.where(F.col("comp") != F.col("old")).limit(1).count() == 0:
-                return spark.read.parquet(folder).select("id", "comp")
-            labels = jumped.select("id", "comp")
-    finally:
-        for name in names:
-            spark.sql(f"DROP TABLE IF EXISTS {name}")
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-
-
 def host_contact_components(originate: DataFrame, response: DataFrame) -> DataFrame:
     """One row per host: its component (smallest host in it) and the component's size."""
-    # The endpoint row count bounds the edge count and is cheap to read.
-    buckets = bucket_count(originate.sparkSession, originate.count())
-    comps = connected_components(
-        contact_vertices(originate, response), contact_edges(originate, response), buckets=buckets
-    )
+    found = connected_components(contact_edges(originate, response), "src", "dst")
+    hosts = contact_vertices(originate, response).join(found, F.col("id") == F.col("node"), "left")
+    comps = hosts.select("id", F.coalesce("component", "id").alias("comp"))
     sizes = comps.groupBy("comp").agg(F.count(F.lit(1)).alias("component_size"))
     return comps.join(sizes, "comp").select(F.col("id").alias("host"), F.col("comp").alias("component"), "component_size")

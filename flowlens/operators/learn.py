@@ -41,7 +41,7 @@ def flow_features(flows: DataFrame) -> DataFrame:
         "f_orig_port": _num(F.col("originate_port")),
         "f_resp_port": _num(F.col("response_port")),
         "f_history_len": F.length(history).cast("double"),
-        "f_resp_v6": F.col("response_host").contains(":").cast("double"),
+        "f_resp_v6": F.coalesce(F.col("response_host").contains(":"), F.lit(False)).cast("double"),
     }
     for ch in "ShADadFfRrTt":
         # Occurrences of one history letter: plain text replace, no regex.
@@ -71,8 +71,10 @@ def train_label_classifier(train: DataFrame, label_col: str, seed: int = 7, tree
     featured = flow_features(train)
     stages, _ = _feature_stages(featured)
     target = StringIndexer(inputCol=label_col, outputCol="target", stringOrderType="alphabetAsc")
+    # A categorical feature needs a bin for each of its values, and one for new ones.
+    widest = max(featured.agg(*[F.count_distinct(f"c_{c}") for c in CATEGORICAL]).first())
     forest = RandomForestClassifier(
-        featuresCol="features", labelCol="target", numTrees=trees, maxDepth=depth, maxBins=128, seed=seed
+        featuresCol="features", labelCol="target", numTrees=trees, maxDepth=depth, maxBins=max(128, widest + 1), seed=seed
     )
     return Pipeline(stages=stages + [target, forest]).fit(featured)
 

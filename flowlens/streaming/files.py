@@ -2,11 +2,12 @@
 
 Capture files land in a folder as Parquet files of ``(path, line_no, line,
 landed_at)`` rows; Spark's file source hands each landed file to one
-micro-batch and records that in its checkpoint. A raw log path can still
-arrive twice (a re-delivered file), so each stream keeps a **ledger** of the
-log paths it has consumed, partitioned by micro-batch id:
+micro-batch and records that in its checkpoint. A raw log path can be spread
+over several landed files, and its lines can arrive twice (a re-delivered
+file), so each stream keeps a **ledger** of the lines it has consumed, by path
+and number, partitioned by micro-batch id:
 
-* a batch only consumes paths that no *earlier* batch recorded, so a rerun
+* a batch only consumes lines that no *earlier* batch recorded, so a rerun
   of the same batch after a failure makes the same choice;
 * every output of batch ``N`` is written with dynamic partition overwrite
   into a ``batch_id=N`` partition, so a rerun replaces rather than appends.
@@ -75,22 +76,20 @@ def write_version(df: DataFrame, path: str, batch_id: int, partitions: tuple[str
 
 
 def unseen_lines(batch: DataFrame, ledger: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
-    """Lines of ``batch`` whose log path no earlier batch consumed, and those new paths.
+    """Lines of ``batch`` that no earlier batch consumed, and their path and number.
 
-    Repeated ``(path, line_no)`` rows inside the batch are kept here; the
-    cleaning step removes them.
+    Of the ledger, only the paths that the batch holds are compared. Repeated
+    ``(path, line_no)`` rows inside the batch are kept here; the cleaning step
+    removes them.
     """
-    spark = batch.sparkSession
-    paths = batch.select("path").distinct()
-    seen = read_versioned(spark, ledger, batch_id)
+    seen = read_versioned(batch.sparkSession, ledger, batch_id)
+    lines = batch
     if seen is not None:
-        paths = paths.join(broadcast_if_small(seen.select("path")), "path", "left_anti")
-    paths = paths.cache()
-    lines = batch.join(broadcast_if_small(paths), "path", "left_semi")
-    return lines, paths
+        known = seen.select("path", "line_no").join(broadcast_if_small(batch.select("path").distinct()), "path", "left_semi")
+        lines = batch.join(broadcast_if_small(known), ["path", "line_no"], "left_anti")
+    return lines, lines.select("path", "line_no").distinct()
 
 
-def record_paths(paths: DataFrame, ledger: str, batch_id: int) -> None:
-    """Record the paths batch ``batch_id`` consumed (idempotent for a rerun)."""
-    write_version(paths, ledger, batch_id)
-    paths.unpersist()
+def record_lines(consumed: DataFrame, ledger: str, batch_id: int) -> None:
+    """Record the lines batch ``batch_id`` consumed (idempotent for a rerun)."""
+    write_version(consumed, ledger, batch_id)

@@ -1,11 +1,11 @@
 """Incremental ingest: clean each newly landed capture file exactly once.
 
 A Structured Streaming query over the landing folder; each micro-batch
-keeps only log paths never consumed before, cleans them with the same
+keeps only log lines never consumed before, cleans them with the same
 rules as the batch job, and appends the rows to the lake under
 ``year/month/day/batch_id``. Late files whose flows fall on days already
 in the lake add new ``batch_id`` partitions to those days; nothing written
-earlier is rewritten. The file source's checkpoint and the path ledger make
+earlier is rewritten. The file source's checkpoint and the line ledger make
 a restart resume where it stopped.
 """
 
@@ -16,18 +16,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flowlens import schemas
 from flowlens.operators import captures
-from flowlens.streaming.files import DEFAULT_FILES_PER_TRIGGER, landed_lines, record_paths, unseen_lines, write_version
+from flowlens.streaming.files import DEFAULT_FILES_PER_TRIGGER, landed_lines, record_lines, unseen_lines, write_version
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, lake: str, ledger: str, quarantine: str | None) -> None:
     """Clean one micro-batch of landed lines into the lake (rerun-safe)."""
-    lines, paths = unseen_lines(batch, ledger, batch_id)
+    lines, consumed = unseen_lines(batch, ledger, batch_id)
     cleaned = captures.clean_flows(lines)
     write_version(cleaned.hint("rebalance", *schemas.LAKE_PARTITIONS), lake, batch_id, tuple(schemas.LAKE_PARTITIONS))
     if quarantine:
         bad = captures.malformed_lines(captures.exclude_captures(lines))
         write_version(bad, quarantine, batch_id)
-    record_paths(paths, ledger, batch_id)
+    record_lines(consumed, ledger, batch_id)
 
 
 def ingest_new_captures(

@@ -24,7 +24,7 @@ from flowlens.functions import epoch_date, parse_bigint
 from flowlens.operators import captures
 from flowlens.operators.sizing import broadcast_if_small
 from flowlens.session import shared_dir
-from flowlens.streaming.files import DEFAULT_FILES_PER_TRIGGER, landed_lines, latest_version, record_paths, unseen_lines, write_version
+from flowlens.streaming.files import DEFAULT_FILES_PER_TRIGGER, landed_lines, latest_version, record_lines, unseen_lines, write_version
 
 DEFAULT_LATENESS_SECONDS = 48 * 3600
 COUNTS_SCHEMA = "day date, flows bigint, late_flows bigint"
@@ -42,7 +42,7 @@ def watermark_batch(
     """
     spark = batch.sparkSession
     shared_dir(spark)
-    lines, paths = unseen_lines(batch, f"{state}/ledger", batch_id)
+    lines, consumed = unseen_lines(batch, f"{state}/ledger", batch_id)
     flows = (
         captures.clean_flows(lines, keep=["landed_at"])
         .select("landed_at", parse_bigint("timestamp").alias("event"), epoch_date("timestamp").alias("day"))
@@ -77,7 +77,7 @@ def watermark_batch(
     )
     write_version(merged.coalesce(1), f"{state}/counts", batch_id)
     write_version(marks.select("landed_at", "group_max").coalesce(1), f"{state}/groups", batch_id)
-    record_paths(paths, f"{state}/ledger", batch_id)
+    record_lines(consumed, f"{state}/ledger", batch_id)
 
 
 def stream_daily_flows_with_watermark(

@@ -145,3 +145,16 @@ def test_log_files_parse_like_the_line_table(spark, scratch):
     table = tree(spark, [(rel, n + 1, line) for n, line in enumerate(lines)])
     from_table = sorted(tuple(r) for r in captures.read_conn_log(table).collect())
     assert from_files == from_table and len(from_files) == 3
+
+
+def test_a_file_delivered_twice_shows_its_first_landing(spark):
+    import datetime as dt
+
+    from flowlens.operators import captures
+
+    first, later = dt.datetime(2026, 3, 1), dt.datetime(2026, 3, 9)
+    # Made-up lines of one file, listed at two times.
+    rows = [("M/bro/a.log", 1, "#close", later), ("M/bro/a.log", 1, "#close", first), ("M/bro/a.log", 2, "", later)]
+    table = spark.createDataFrame(rows, "path string, line_no bigint, line string, landed_at timestamp")
+    row = captures.capture_file_inventory(table).first()
+    assert (row["landed_at"], row["total_lines"]) == (first, 2)

@@ -53,3 +53,19 @@ def test_matches_union_find_on_table(spark, small):
     o, r = read_table(spark, small, "originate_packets"), read_table(spark, small, "response_packets")
     got = {row["host"]: (row["component"], row["component_size"]) for row in graph.host_contact_components(o, r).collect()}
     assert got == brute(o, r)
+
+
+def test_long_chain_and_hub(spark):
+    import random
+
+    from flowlens.operators.components import connected_components
+
+    names = [f"h{i:04d}" for i in range(1000)]
+    random.Random(4).shuffle(names)
+    chain = list(zip(names, names[1:]))
+    hub = [("zz", f"y{i}") for i in range(300)]
+    edges = spark.createDataFrame([*chain, *hub, ("x", "x"), (None, "x")], "a string, b string")
+    found = {r["node"]: r["component"] for r in connected_components(edges, "a", "b").collect()}
+    assert {found[n] for n in names} == {"h0000"}
+    assert {found[b] for _, b in hub} == {"y0"} == {found["zz"]}
+    assert len(found) == 1301

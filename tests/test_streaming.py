@@ -46,6 +46,18 @@ def test_ingest_consumes_each_path_once_across_restarts(spark, scratch):
     assert uids == expected
 
 
+def test_a_path_spread_over_landed_files_is_kept_whole(spark, scratch):
+    t0 = dt.datetime(2026, 3, 1)
+    rows = [("Malware-Capture-1-1/bro/a.log", i, line(1772323200 + i, f"A{i}"), t0) for i in range(1, 9)]
+    for i in range(0, 8, 2):
+        land(spark, f"{scratch}/landing", rows[i : i + 2])
+    land(spark, f"{scratch}/landing", rows[2:5])  # delivered again
+    ingest.ingest_new_captures(
+        spark, f"{scratch}/landing", f"{scratch}/lake", f"{scratch}/cp", max_files_per_trigger=1
+    ).awaitTermination()
+    assert sorted(r["uid"] for r in read_lake(spark, f"{scratch}/lake").collect()) == [f"A{i}" for i in range(1, 9)]
+
+
 def test_late_flows_are_counted_not_dropped(spark, scratch):
     day = 86400
     base = 1772323200  # 2026-03-01
