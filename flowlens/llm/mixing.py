@@ -71,12 +71,12 @@ def mix(docs: DataFrame, rates: DataFrame, seed: int = 0, source: str = "source"
         at = F.shiftrightunsigned(F.xxhash64(F.col("_id"), part), 11) / float(1 << 53)
         return F.size(F.filter("_sums", lambda p: p <= at))
 
-    placed = without(docs, "_id", "_source", "_parts", "_sums", "_copy").withColumn("_id", identity)
+    placed = without(docs, "_id", "_source", "_parts", "_sums", "_count", "_copy", "_drawn").withColumn("_id", identity)
     counted = placed.join(table, F.col(source).eqNullSafe(F.col("_source"))).withColumn(
         "_count", F.aggregate(F.sequence(F.lit(1).cast("long"), F.col("_parts")), F.lit(0), lambda n, part: n + draw(part))
     )
-    repeated = counted.where(F.col("_count") > 0).select(
-        *[counted[f"`{c}`"] for c in placed.columns], F.explode(F.sequence(F.lit(1), F.col("_count"))).alias("_copy")
+    repeated = counted.select(
+        *[counted[f"`{c}`"] for c in placed.columns], F.posexplode(F.array_repeat(F.lit(True), F.col("_count"))).alias("_copy", "_drawn")
     )
     order = F.xxhash64("_id", "_copy", F.lit("order"))
-    return repeated.withColumn("_id", order).repartition("_id").sortWithinPartitions("_id").drop("_id", "_copy")
+    return repeated.withColumn("_id", order).repartition("_id").sortWithinPartitions("_id").drop("_id", "_copy", "_drawn")

@@ -110,16 +110,18 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
             "_lines": F.filter(F.split(body, "\n", -1), lambda line: line.rlike(WORD)),
         }
     ).withColumn("_windows", _windows(F.col("_words")))
-    return split.withColumns(
-        {
-            "n_words": F.size("_words").cast("long"),
-            "word_chars": F.char_length(F.array_join("_words", "")).cast("long"),
-            "n_symbols": (F.char_length(body) - F.char_length(F.regexp_replace(body, SYMBOLS, ""))).cast("long"),
-            "n_lines": F.size("_lines").cast("long"),
-            "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-            "n_repeat_words": _repeated_window_words(F.col("_windows")),
-        }
-    ).drop("_words", "_lines", "_windows")
+    measured = {
+        "n_words": F.size("_words"),
+        "word_chars": F.char_length(F.array_join("_words", "")),
+        "n_symbols": F.char_length(body) - F.char_length(F.regexp_replace(body, SYMBOLS, "")),
+        "n_lines": F.size("_lines"),
+        "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")),
+        "n_repeat_words": _repeated_window_words(F.col("_windows")),
+    }
+    # Filters on a generator's columns stay behind it. Pushed further down, they
+    # would measure again, and split the text anew for each of its words.
+    row = F.struct(*[value.cast("long").alias(name) for name, value in measured.items()])
+    return split.select(*[split[f"`{c}`"] for c in kept.columns], F.inline(F.array(row)))
 
 
 def ledger(docs: DataFrame, text: str = "text") -> DataFrame:
