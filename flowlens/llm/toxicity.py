@@ -21,6 +21,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -59,10 +60,14 @@ class Model:
     bias: float
     slope: float
 
+    @cached_property
+    def openings(self) -> set[str]:
+        """First letters of the scored words, to pass over most others fast."""
+        return {w[: STARTS[0]] for w in self.scores}
+
     def hits(self, words: list[str]) -> list[tuple[int, float]]:
         """Place and score of the scored words: the best of word and starts."""
-        known = {w[: STARTS[0]] for w in self.scores}
-        found = []
+        known, found = self.openings, []
         for place, word in enumerate(words):
             if word[: STARTS[0]] in known:
                 best = max(self.scores.get(term, 0.0) for term in terms(word))
