@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.llm import jaccard_join, license_scan, mixing, multi_index, packing, quality_rules, toxicity, url_filter, warc
+from flowlens.llm import jaccard_join, license_scan, mixing, multi_index, packing, quality_classifier, quality_rules, toxicity, url_filter, warc
 from flowlens.session import new_run_dir
 
 
@@ -77,6 +77,12 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality, learned from the labels not held out."""
+    labels = _table(spark, folder, "labels").where(~held_out())
+    return quality_classifier.score(_table(spark, folder, "documents"), labels)
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     return multi_index.search(_table(spark, folder, "embeddings"), lambda key: key % 20 == 0)
