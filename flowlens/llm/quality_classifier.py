@@ -1,16 +1,21 @@
 """Score document quality by co-training a text view and a metadata view.
 
 Each view has a classifier of its own. In every round, each labels the unlabelled
-documents that it is sure of, and the other one learns from those labels too. The
-mean of both probabilities is the score. Fitting uses about ``FIT_DOCS`` documents
-at most; every document is scored. NULL values count as empty ones.
+documents that it is sure of, and the other one learns from those labels too.
+Pseudo-labels make a view overconfident, so a last classifier over both views'
+log-odds, fitted to true labels alone, calibrates and combines them.
+
+Fitting uses about ``FIT_DOCS`` labelled documents and as many unlabelled ones at
+most; every document is scored. NULL values count as empty ones. A document that
+is labelled several times takes its best label; without labels of both kinds
+every document scores one half.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, HashingTF, Normalizer
+from pyspark.ml.feature import FeatureHasher, HashingTF, Normalizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +25,7 @@ from flowlens.staging import staged
 FIT_DOCS = 10_000
 ROUNDS = 2
 SURE = 0.95
+VIEWS = {"content": "metadata", "metadata": "content"}
 
 
 def _views(docs: DataFrame) -> DataFrame:
@@ -39,26 +45,48 @@ def _views(docs: DataFrame) -> DataFrame:
     return Pipeline(stages=stages).fit(filled).transform(filled).select("doc_id", "content", "metadata")
 
 
+def _fit_view(rows: DataFrame, view: str):
+    learner = LogisticRegression(
+        featuresCol=view, regParam=1e-4, probabilityCol=f"p_{view}", rawPredictionCol=f"odds_{view}", predictionCol=f"y_{view}"
+    )
+    return learner.fit(rows.where("label IS NOT NULL"))
+
+
+def fitting_sample(docs: DataFrame, labels: DataFrame, size: int = FIT_DOCS) -> DataFrame:
+    """``doc_id`` and ``label`` of about ``size`` labelled and ``size`` other documents at most."""
+    known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.max("quality").cast("double").alias("label"))
+    ids = docs.select("doc_id").join(known, "doc_id", "left")
+    n = ids.agg(F.count("label").alias("labelled"), F.count_if(F.col("label").isNull()).alias("others")).first()
+    share = F.when(F.col("label").isNull(), size / max(size, n["others"])).otherwise(size / max(size, n["labelled"]))
+    steps = 1 << 40
+    return ids.where(F.pmod(F.xxhash64("doc_id"), F.lit(steps)) < share * steps).distinct()
+
+
+def fit(docs: DataFrame, labels: DataFrame) -> PipelineModel | None:
+    """The calibrated pair of views; None unless ``labels`` has both kinds of ``quality``, 0 and 1."""
+    sample = staged(fitting_sample(docs, labels), "fitting-sample")
+    if sample.where("label IS NOT NULL").select("label").distinct().count() < 2:
+        return None
+    # The sample's size is bounded, whatever the number of documents.
+    chosen = docs.join(F.broadcast(sample.select("doc_id")), "doc_id", "left_semi")
+    pool = staged(_views(chosen).join(F.broadcast(sample), "doc_id"), "co-training")
+    taught = dict.fromkeys(VIEWS, pool)
+    for _ in range(ROUNDS):
+        models = {view: _fit_view(rows, view) for view, rows in taught.items()}
+        for view, other in VIEWS.items():
+            sure = vector_to_array(f"p_{other}")[1]
+            guess = F.when(sure >= SURE, 1.0).when(sure <= 1 - SURE, 0.0)
+            taught[view] = models[other].transform(pool).select("doc_id", *VIEWS, F.coalesce("label", guess).alias("label"))
+    views = [_fit_view(rows, view) for view, rows in taught.items()]
+    both = VectorAssembler(inputCols=[f"odds_{view}" for view in VIEWS], outputCol="odds")
+    judged = PipelineModel([*views, both]).transform(pool).where("label IN (0, 1)")
+    combined = LogisticRegression(featuresCol="odds", regParam=1e-3).fit(judged)
+    return PipelineModel([*views, both, combined])
+
+
 def score(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id`` and ``quality`` from 0 to 1; ``labels`` has ``quality`` 0 or 1."""
-    share = min(1.0, FIT_DOCS / max(1, docs.count()))
-    chosen = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-    known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("double").alias("label"))
-    pool = staged(_views(chosen).join(known, "doc_id", "left"), "co-training")
-    if pool.where("label IS NOT NULL").select("label").distinct().count() < 2:
+    model = fit(docs, labels)
+    if model is None:
         return docs.select("doc_id", F.lit(0.5).alias("quality"))
-    taught = {"content": pool, "metadata": pool}
-    for turn in range(ROUNDS + 1):
-        models = {
-            view: LogisticRegression(featuresCol=view, regParam=1e-4, probabilityCol=f"p_{view}", rawPredictionCol=f"r_{view}", predictionCol=f"y_{view}").fit(
-                rows.where("label IS NOT NULL")
-            )
-            for view, rows in taught.items()
-        }
-        if turn < ROUNDS:
-            for view, other in (("content", "metadata"), ("metadata", "content")):
-                sure = vector_to_array(f"p_{other}")[1]
-                guess = F.when(sure >= SURE, 1.0).when(sure <= 1 - SURE, 0.0)
-                taught[view] = models[other].transform(pool).select("doc_id", "content", "metadata", F.coalesce("label", guess).alias("label"))
-    scored = models["metadata"].transform(models["content"].transform(_views(docs)))
-    return scored.select("doc_id", ((vector_to_array("p_content")[1] + vector_to_array("p_metadata")[1]) / 2).alias("quality"))
+    return model.transform(_views(docs)).select("doc_id", vector_to_array("probability")[1].alias("quality"))
