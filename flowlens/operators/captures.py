@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlens import schemas
-from flowlens.operators.sizing import DEFAULT_BROADCAST_ROWS
 from flowlens.functions import (
     epoch_date,
     epoch_seconds,
@@ -64,46 +63,39 @@ def exclude_captures(lines: DataFrame, names: Iterable[str] = schemas.HONEYPOT_C
 
 LINE_KEY = ["path", "line_no"]
 
+#: Buckets of log paths that are marked as holding repeated lines. The marks
+#: are broadcast, so this bounds their size whatever the number of files.
+PATH_BUCKETS = 1 << 20
 
-def repeated_line_keys(conn_lines: DataFrame) -> DataFrame:
-    """``(path, line_no)`` keys held by more than one row of the raw tree.
+
+def _path_bucket() -> Column:
+    return F.pmod(F.xxhash64("path"), F.lit(PATH_BUCKETS)).alias("path_bucket")
+
+
+def repeated_path_buckets(conn_lines: DataFrame) -> DataFrame:
+    """Buckets of the paths that hold some line more than once.
 
     Only the two narrow key columns are read and shuffled (after a map-side
     partial count), never the line text.
     """
-    return (
-        conn_lines.select(*LINE_KEY)
-        .groupBy(*LINE_KEY)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > 1)
-        .select(*LINE_KEY)
-    )
+    repeated = conn_lines.groupBy(*LINE_KEY).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    return repeated.select(_path_bucket()).distinct()
 
 
-def distinct_lines(
-    lines: DataFrame, raw: DataFrame | None = None, max_rows: int | None = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
+def distinct_lines(lines: DataFrame, raw: DataFrame | None = None) -> DataFrame:
     """One row per ``(path, line_no)``: a file delivered twice counts once.
 
     Repeats are rare (a re-delivered file), so instead of shuffling every
-    line to compare it, the repeated keys are found from the narrow key
+    line to compare it, the files with repeats are found from the narrow key
     columns of ``raw`` (the tree the lines came from; ``lines`` itself by
-    default). When that key set is small enough to broadcast, unrepeated
-    lines pass through untouched and only the repeated ones are
-    de-duplicated. A large key set falls back to a full de-duplication.
+    default). Lines of other files pass through; only files in a marked
+    bucket are shuffled and de-duplicated.
     """
-    if max_rows is None:
-        return lines.dropDuplicates(LINE_KEY)
-    repeated = repeated_line_keys(raw if raw is not None else lines)
-    found = repeated.limit(max_rows + 1).count()
-    if found == 0:
-        return lines
-    if found > max_rows:
-        return lines.dropDuplicates(LINE_KEY)
-    keys = F.broadcast(repeated)
-    single = lines.join(keys, LINE_KEY, "left_anti")
-    multi = lines.join(keys, LINE_KEY, "left_semi").dropDuplicates(LINE_KEY)
-    return single.unionByName(multi)
+    marked = F.broadcast(repeated_path_buckets(lines if raw is None else raw))
+    keyed = lines.select("*", _path_bucket())
+    single = keyed.join(marked, "path_bucket", "left_anti")
+    multi = keyed.join(marked, "path_bucket", "left_semi").dropDuplicates(LINE_KEY)
+    return single.unionByName(multi).drop("path_bucket")
 
 
 def strip_carriage_return(col: Column | str = "line") -> Column:
@@ -359,8 +351,11 @@ def late_lines_by_file(conn_lines: DataFrame) -> DataFrame:
 
 
 def flows_by_capture_day(conn_lines: DataFrame) -> DataFrame:
-    """Cleaned flow volume per capture and UTC day, with the label mix."""
-    flows = clean_flows(conn_lines, keep=["path"])
+    """Cleaned flow volume per capture and UTC day, with the label mix.
+
+    Flows whose ``ts`` is no number have no day and are not counted.
+    """
+    flows = clean_flows(conn_lines, keep=["path"]).where(F.col("year").isNotNull())
     return flows.groupBy(
         capture_of("path").alias("capture"), F.make_date("year", "month", "day").alias("day")
     ).agg(

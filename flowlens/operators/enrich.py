@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlens.functions import cidr_prefix_length, host_network_id, ipv4_to_long, mask_ipv4
-from flowlens.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from flowlens.operators.sizing import BROADCAST_BYTES, broadcast_if_small
 
 PLACE_COLUMNS = [
     "locale_code",
@@ -61,32 +61,32 @@ GEO_COLUMNS = [
 ]
 
 
-def locate_blocks(blocks: DataFrame, locations: DataFrame, max_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def locate_blocks(blocks: DataFrame, locations: DataFrame, max_bytes: int | None = BROADCAST_BYTES) -> DataFrame:
     """Each keyed block with its place; blocks without a place keep NULL place columns.
 
     ``blocks`` carries ``network_id`` (see ``read_city_blocks``). A repeated
     place id yields one row per matching place.
     """
-    places = broadcast_if_small(locations.select("geoname_id", *PLACE_COLUMNS).withColumnRenamed("geoname_id", "place_id"), max_rows)
+    places = broadcast_if_small(locations.select("geoname_id", *PLACE_COLUMNS).withColumnRenamed("geoname_id", "place_id"), max_bytes)
     joined = blocks.join(places, blocks["geoname_id"] == places["place_id"], "left")
     return joined.select(*BLOCK_COLUMNS, *PLACE_COLUMNS)
 
 
-def _located_side(located: DataFrame, columns: list[str], max_rows: int | None) -> DataFrame:
+def _located_side(located: DataFrame, columns: list[str], max_bytes: int | None) -> DataFrame:
     """The keyed part of the located blocks, renamed for joining to flows."""
     side = located.where(F.col("network_id").isNotNull()).select(
         F.col("network_id").alias("city_network_id"),
         F.col("network").alias("city_network"),
         *[c for c in columns if c != "city_network"],
     )
-    return broadcast_if_small(side, max_rows)
+    return broadcast_if_small(side, max_bytes)
 
 
 def attach_places(
     flows: DataFrame,
     located: DataFrame,
     columns: list[str] = GEO_COLUMNS,
-    max_rows: int | None = DEFAULT_BROADCAST_ROWS,
+    max_bytes: int | None = BROADCAST_BYTES,
     keep_block_key: bool = False,
 ) -> DataFrame:
     """Left-join located blocks to any frame with ``response_network_id``.
@@ -95,68 +95,68 @@ def attach_places(
     once with NULL block and place columns. Works on flow rows and equally on
     flows pre-aggregated per network, which is how the reports use it.
     """
-    side = _located_side(located, columns, max_rows)
+    side = _located_side(located, columns, max_bytes)
     joined = flows.join(side, flows["response_network_id"] == side["city_network_id"], "left")
     extra = ["city_network_id"] if keep_block_key else []
     return joined.select(*flows.columns, *columns, *extra)
 
 
-def enrich_geo(packets: DataFrame, located: DataFrame, max_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def enrich_geo(packets: DataFrame, located: DataFrame, max_bytes: int | None = BROADCAST_BYTES) -> DataFrame:
     """Every flow with its responder's block and place (three-octet rule), unmatched kept."""
     flows = packets.select(
         "timestamp", "uid", "response_network_id", "protocol", "label", "detailed_label", "insert_date"
     )
-    return attach_places(flows, located, GEO_COLUMNS, max_rows)
+    return attach_places(flows, located, GEO_COLUMNS, max_bytes)
 
 
-def _asn_side(asn: DataFrame, max_rows: int | None) -> DataFrame:
+def _asn_side(asn: DataFrame, max_bytes: int | None) -> DataFrame:
     side = asn.where(F.col("network_id").isNotNull()).select(
         F.col("network_id").alias("asn_network_id"),
         F.col("network").alias("asn_network"),
         "autonomous_system_number",
         "autonomous_system_organization",
     )
-    return broadcast_if_small(side, max_rows)
+    return broadcast_if_small(side, max_bytes)
 
 
 ASN_COLUMNS = ["asn_network", "autonomous_system_number", "autonomous_system_organization"]
 
 
 def attach_owner_via_block(
-    geo_rows: DataFrame, asn: DataFrame, max_rows: int | None = DEFAULT_BROADCAST_ROWS
+    geo_rows: DataFrame, asn: DataFrame, max_bytes: int | None = BROADCAST_BYTES
 ) -> DataFrame:
     """Add the owner through the matched block's key (``city_network_id``).
 
     Rows without a block get NULL owner columns, even if an owner exists for
     the flow's own key; NULL never matches NULL.
     """
-    side = _asn_side(asn, max_rows)
+    side = _asn_side(asn, max_bytes)
     joined = geo_rows.join(side, geo_rows["city_network_id"] == side["asn_network_id"], "left")
     return joined.select(*[c for c in geo_rows.columns if c != "city_network_id"], *ASN_COLUMNS)
 
 
 def enrich_asn(
-    packets: DataFrame, located: DataFrame, asn: DataFrame, max_rows: int | None = DEFAULT_BROADCAST_ROWS
+    packets: DataFrame, located: DataFrame, asn: DataFrame, max_bytes: int | None = BROADCAST_BYTES
 ) -> DataFrame:
     """Geo-enriched flows with the owner found through the matched city block."""
     flows = packets.select("uid", "response_network_id", "label", "detailed_label", "insert_date")
     geo = attach_places(
-        flows, located, ["city_network", "country_iso_code", "country_name"], max_rows, keep_block_key=True
+        flows, located, ["city_network", "country_iso_code", "country_name"], max_bytes, keep_block_key=True
     )
-    return attach_owner_via_block(geo, asn, max_rows)
+    return attach_owner_via_block(geo, asn, max_bytes)
 
 
-def attach_owner_direct(flows: DataFrame, asn: DataFrame, max_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def attach_owner_direct(flows: DataFrame, asn: DataFrame, max_bytes: int | None = BROADCAST_BYTES) -> DataFrame:
     """Left-join owners on the flow's own ``response_network_id``."""
-    side = _asn_side(asn, max_rows)
+    side = _asn_side(asn, max_bytes)
     joined = flows.join(side, flows["response_network_id"] == side["asn_network_id"], "left")
     return joined.select(*flows.columns, *ASN_COLUMNS)
 
 
-def enrich_asn_direct(packets: DataFrame, asn: DataFrame, max_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def enrich_asn_direct(packets: DataFrame, asn: DataFrame, max_bytes: int | None = BROADCAST_BYTES) -> DataFrame:
     """Every flow with the owner of its own responder network key."""
     flows = packets.select("uid", "response_network_id", "label", "detailed_label", "insert_date")
-    return attach_owner_direct(flows, asn, max_rows)
+    return attach_owner_direct(flows, asn, max_bytes)
 
 
 ENDPOINT_FIELDS = ["host", "port", "bytes", "local", "packets", "ip_bytes"]
@@ -195,7 +195,7 @@ def fully_resolved_flows(
     blocks: DataFrame,
     locations: DataFrame,
     asn: DataFrame,
-    max_rows: int | None = DEFAULT_BROADCAST_ROWS,
+    max_bytes: int | None = BROADCAST_BYTES,
 ) -> DataFrame:
     """Flows that resolve through all six tables; one row per combination."""
     flows = packets.select("uid", "insert_date", "response_network_id", "detailed_label").where(
@@ -207,12 +207,12 @@ def fully_resolved_flows(
         blocks.where(F.col("network_id").isNotNull()).select(
             F.col("network_id").alias("block_key"), F.col("network").alias("city_network"), "geoname_id"
         ),
-        max_rows,
+        max_bytes,
     )
     places = broadcast_if_small(
-        locations.select(F.col("geoname_id").alias("place_id"), "country_iso_code"), max_rows
+        locations.select(F.col("geoname_id").alias("place_id"), "country_iso_code"), max_bytes
     )
-    owners = _asn_side(asn, max_rows)
+    owners = _asn_side(asn, max_bytes)
     joined = (
         flows.join(blk, flows["response_network_id"] == blk["block_key"], "inner")
         .join(places, F.col("geoname_id") == F.col("place_id"), "inner")
@@ -233,9 +233,9 @@ def fully_resolved_flows(
     )
 
 
-def add_iso3(counts: DataFrame, codes: DataFrame, max_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def add_iso3(counts: DataFrame, codes: DataFrame, max_bytes: int | None = BROADCAST_BYTES) -> DataFrame:
     """Add ``iso3`` where ``iso2`` equals ``country_iso_code`` exactly, else NULL."""
-    side = broadcast_if_small(codes.select("iso2", "iso3"), max_rows)
+    side = broadcast_if_small(codes.select("iso2", "iso3"), max_bytes)
     return counts.join(side, counts["country_iso_code"] == side["iso2"], "left").drop("iso2")
 
 
@@ -254,7 +254,7 @@ def keyed_blocks_by_prefix(blocks: DataFrame) -> DataFrame:
 
 
 def containing_blocks(
-    hosts: DataFrame, blocks: DataFrame, max_rows: int | None = DEFAULT_BROADCAST_ROWS
+    hosts: DataFrame, blocks: DataFrame, max_bytes: int | None = BROADCAST_BYTES
 ) -> DataFrame:
     """For each distinct ``host``, the containing block(s) of greatest prefix length.
 
@@ -272,7 +272,7 @@ def containing_blocks(
     candidates = ip.select(
         "host", "ip", F.explode(F.array(*[F.lit(n) for n in lengths]).cast("array<int>")).alias("prefix_length")
     ).withColumn("block_start", mask_ipv4(F.col("ip"), F.col("prefix_length")))
-    matches = candidates.join(broadcast_if_small(keyed, max_rows), ["prefix_length", "block_start"], "inner")
+    matches = candidates.join(broadcast_if_small(keyed, max_bytes), ["prefix_length", "block_start"], "inner")
     best = Window.partitionBy("host")
     return (
         matches.withColumn("_longest", F.max("prefix_length").over(best))
@@ -282,13 +282,13 @@ def containing_blocks(
 
 
 def enrich_geo_by_containment(
-    response: DataFrame, blocks: DataFrame, locations: DataFrame, max_rows: int | None = DEFAULT_BROADCAST_ROWS
+    response: DataFrame, blocks: DataFrame, locations: DataFrame, max_bytes: int | None = BROADCAST_BYTES
 ) -> DataFrame:
     """Responder rows located by true containment, longest prefix wins."""
     rows = response.select("uid", "insert_date", "host")
-    best = containing_blocks(rows, blocks, max_rows)
+    best = containing_blocks(rows, blocks, max_bytes)
     places = broadcast_if_small(
-        locations.select(F.col("geoname_id").alias("place_id"), "country_iso_code", "country_name"), max_rows
+        locations.select(F.col("geoname_id").alias("place_id"), "country_iso_code", "country_name"), max_bytes
     )
     located = best.join(places, best["geoname_id"] == places["place_id"], "left").drop("place_id")
     # One row per matched host, derived at run time: adaptive execution sees
@@ -302,7 +302,7 @@ def enrich_geo_by_containment(
 
 
 def containment_vs_prefix_gap(
-    response: DataFrame, blocks: DataFrame, max_rows: int | None = DEFAULT_BROADCAST_ROWS
+    response: DataFrame, blocks: DataFrame, max_bytes: int | None = BROADCAST_BYTES
 ) -> DataFrame:
     """Responder rows located by the three-octet rule, by containment, both or neither.
 
@@ -311,9 +311,9 @@ def containment_vs_prefix_gap(
     """
     per_host = response.groupBy("host").agg(F.count(F.lit(1)).alias("n"))
     keys = broadcast_if_small(
-        blocks.select(F.col("network_id").alias("key")).where(F.col("key").isNotNull()).distinct(), max_rows
+        blocks.select(F.col("network_id").alias("key")).where(F.col("key").isNotNull()).distinct(), max_bytes
     )
-    contained = containing_blocks(per_host, blocks, max_rows).select("host").distinct().withColumn("_in", F.lit(True))
+    contained = containing_blocks(per_host, blocks, max_bytes).select("host").distinct().withColumn("_in", F.lit(True))
     flagged = (
         per_host.withColumn("_key", host_network_id("host"))
         .join(keys, F.col("_key") == F.col("key"), "left")

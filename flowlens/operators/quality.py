@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlens.functions import cidr_block_size, day_label
-from flowlens.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from flowlens.operators.sizing import BROADCAST_BYTES, broadcast_if_small
 
 #: Declared keys of the warehouse and lookup tables.
 TABLE_KEYS = {
@@ -86,7 +86,7 @@ PLACE_ID_COLUMNS = ["geoname_id", "registered_country_geoname_id", "represented_
 
 
 def orphan_block_places(
-    blocks: DataFrame, locations: DataFrame, max_rows: int | None = DEFAULT_BROADCAST_ROWS
+    blocks: DataFrame, locations: DataFrame, max_bytes: int | None = BROADCAST_BYTES
 ) -> DataFrame:
     """Blocks whose place or country ids point at no place, one row per block and id column."""
     ids = blocks.select(
@@ -95,7 +95,7 @@ def orphan_block_places(
             F.array(*[F.struct(F.lit(c).alias("id_column"), F.col(c).alias("missing_id")) for c in PLACE_ID_COLUMNS])
         ),
     ).where(F.col("missing_id").isNotNull())
-    known = broadcast_if_small(locations.select(F.col("geoname_id").alias("missing_id")).distinct(), max_rows)
+    known = broadcast_if_small(locations.select(F.col("geoname_id").alias("missing_id")).distinct(), max_bytes)
     return ids.join(known, "missing_id", "left_anti").select("network", "id_column", "missing_id").distinct()
 
 
@@ -118,30 +118,23 @@ def owner_network_summary(asn: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_fact_rows(
-    tables: Mapping[str, DataFrame], keys: Sequence[str] = ("uid", "insert_date"), max_rows: int | None = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
+def _row_hash(df: DataFrame, seed: int) -> Column:
+    # A hash skips NULLs, so each value goes with a mark of whether it is NULL.
+    return F.xxhash64(F.lit(seed), *[c for name in df.columns for c in (F.col(name), F.col(name).isNull())])
+
+
+def duplicate_fact_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Exact repeated rows per fact table and load day (NULL equals NULL).
 
-    Two equal rows share their ``(uid, insert_date)``, so repeated keys are
-    found first from those two narrow columns; only rows with a repeated
-    (or NULL) key are then compared in full. A key set too large to
-    broadcast falls back to comparing every row.
+    Rows are compared by two 64-bit hashes with different seeds, so the
+    shuffle carries 20 bytes a row at any table size, after a partial count.
+    Among 10^12 different rows, the chance that any two agree in both hashes
+    is below one in 10^13.
     """
     parts = []
     for name, df in tables.items():
-        candidates = df
-        if max_rows is not None:
-            repeated = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*keys)
-            found = repeated.limit(max_rows + 1).count()
-            if found <= max_rows:
-                has_null = F.lit(False)
-                for k in keys:
-                    has_null = has_null | F.col(k).isNull()
-                candidates = df.join(F.broadcast(repeated), list(keys), "left_semi").select(*df.columns).unionByName(
-                    df.where(has_null)
-                )
-        counted = candidates.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+        hashed = df.select("insert_date", _row_hash(df, 1).alias("_h1"), _row_hash(df, 2).alias("_h2"))
+        counted = hashed.groupBy("insert_date", "_h1", "_h2").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
         parts.append(
             counted.groupBy("insert_date")
             .agg(F.sum(F.col("n") - 1).cast("bigint").alias("extra_rows"), F.count(F.lit(1)).alias("distinct_repeated"))
@@ -285,9 +278,21 @@ def list_loaded_days(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def join_probe(fully_resolved: DataFrame) -> DataFrame:
-    """One row: ``ok`` is true when at least one flow resolves through all six tables."""
-    return fully_resolved.limit(1).agg((F.count(F.lit(1)) > 0).alias("ok"))
+def join_probe(
+    packets: DataFrame, originate: DataFrame, response: DataFrame, blocks: DataFrame, locations: DataFrame, asn: DataFrame
+) -> DataFrame:
+    """One row: ``ok`` is true when at least one flow resolves through all six tables.
+
+    Only existence counts, so every join is a semi-join on narrow keys and no
+    repeated row multiplies.
+    """
+    located = blocks.select("network_id", "geoname_id").join(locations.select("geoname_id"), "geoname_id", "left_semi")
+    networks = located.select("network_id").join(asn.select("network_id"), "network_id", "left_semi")
+    flows = packets.select("uid", "insert_date", F.col("response_network_id").alias("network_id"))
+    resolved = flows.join(broadcast_if_small(networks), "network_id", "left_semi")
+    for endpoint in (originate, response):
+        resolved = resolved.join(endpoint.select("uid", "insert_date"), ["uid", "insert_date"], "left_semi")
+    return resolved.limit(1).agg((F.count(F.lit(1)) > 0).alias("ok"))
 
 
 def review_warehouse_quality(alignment: DataFrame, parity: DataFrame, probe: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from flowlens.operators.enrich import (
     attach_places,
 )
 from flowlens.operators.facts import filter_label
-from flowlens.operators.sizing import DEFAULT_BROADCAST_ROWS
+from flowlens.operators.sizing import BROADCAST_BYTES
 from flowlens.sources.tables import in_day_range
 
 COUNTRY_KEYS = ["country_name", "country_iso_code"]
@@ -70,7 +70,7 @@ def country_counts(
     start=None,
     end=None,
     label: str | None = None,
-    max_rows: int | None = DEFAULT_BROADCAST_ROWS,
+    max_bytes: int | None = BROADCAST_BYTES,
 ) -> DataFrame:
     """Flows per responder country (optionally only one detailed label), with ``iso3``.
 
@@ -80,34 +80,34 @@ def country_counts(
     flows = in_day_range(packets, start, end)
     if label is not None:
         flows = filter_label(flows, label)
-    return countries_from_network_counts(per_network(flows), located, codes, max_rows=max_rows)
+    return countries_from_network_counts(per_network(flows), located, codes, max_bytes=max_bytes)
 
 
 def countries_from_network_counts(
-    counts: DataFrame, located: DataFrame, codes: DataFrame, measure: str = "flows", max_rows: int | None = DEFAULT_BROADCAST_ROWS
+    counts: DataFrame, located: DataFrame, codes: DataFrame, measure: str = "flows", max_bytes: int | None = BROADCAST_BYTES
 ) -> DataFrame:
     """Country report from flows already counted per ``response_network_id`` (column ``measure``)."""
     per_key = counts.select("response_network_id", F.col(measure).alias("flows"))
-    located_counts = attach_places(per_key, located, COUNTRY_KEYS, max_rows)
+    located_counts = attach_places(per_key, located, COUNTRY_KEYS, max_bytes)
     summed = _sum_by(located_counts, COUNTRY_KEYS, ["flows"]).withColumnRenamed("flows", "count")
-    result = add_iso3(summed, codes, max_rows).select(*COUNTRY_KEYS, "count", "iso3")
+    result = add_iso3(summed, codes, max_bytes).select(*COUNTRY_KEYS, "count", "iso3")
     return sort_by_count(result, COUNTRY_KEYS)
 
 
-def flows_by_country(packets, located, codes, start=None, end=None, max_rows=DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def flows_by_country(packets, located, codes, start=None, end=None, max_bytes=BROADCAST_BYTES) -> DataFrame:
     """All flows per responder country, every label counted."""
-    return country_counts(packets, located, codes, start, end, None, max_rows)
+    return country_counts(packets, located, codes, start, end, None, max_bytes)
 
 
-def attacks_by_country(packets, located, codes, start=None, end=None, max_rows=DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def attacks_by_country(packets, located, codes, start=None, end=None, max_bytes=BROADCAST_BYTES) -> DataFrame:
     """Flows labelled exactly ``Attack`` per responder country, with ``iso3`` for a world map."""
-    return country_counts(packets, located, codes, start, end, ATTACK, max_rows)
+    return country_counts(packets, located, codes, start, end, ATTACK, max_bytes)
 
 
-def attacks_by_country_daily(packets, located, start=None, end=None, max_rows=DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def attacks_by_country_daily(packets, located, start=None, end=None, max_bytes=BROADCAST_BYTES) -> DataFrame:
     """Attack flows per load day and responder country."""
     flows = filter_label(in_day_range(packets, start, end), ATTACK)
-    located_counts = attach_places(per_network(flows, ["insert_date"]), located, COUNTRY_KEYS, max_rows)
+    located_counts = attach_places(per_network(flows, ["insert_date"]), located, COUNTRY_KEYS, max_bytes)
     return (
         _sum_by(located_counts, ["insert_date"] + COUNTRY_KEYS, ["flows"])
         .withColumnRenamed("flows", "count")
@@ -115,24 +115,24 @@ def attacks_by_country_daily(packets, located, start=None, end=None, max_rows=DE
     )
 
 
-def attack_rate_by_country(packets, located, start=None, end=None, max_rows=DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def attack_rate_by_country(packets, located, start=None, end=None, max_bytes=BROADCAST_BYTES) -> DataFrame:
     """Per responder country: located flows, Attack flows and the Attack share."""
     flows = in_day_range(packets, start, end)
     counts = per_network(flows, attack_flows=F.count_if(_is_attack()))
-    summed = _sum_by(attach_places(counts, located, COUNTRY_KEYS, max_rows), COUNTRY_KEYS, ["flows", "attack_flows"])
+    summed = _sum_by(attach_places(counts, located, COUNTRY_KEYS, max_bytes), COUNTRY_KEYS, ["flows", "attack_flows"])
     return summed.withColumn("attack_share", F.col("attack_flows") / F.col("flows")).orderBy(
         F.col("attack_share").desc(), *COUNTRY_KEYS
     )
 
 
-def traffic_by_continent(packets, located, start=None, end=None, max_rows=DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def traffic_by_continent(packets, located, start=None, end=None, max_bytes=BROADCAST_BYTES) -> DataFrame:
     """Flows, malicious flows and Attack flows per responder continent."""
     flows = in_day_range(packets, start, end)
     counts = per_network(
         flows, malicious=F.count_if(F.col("label") == "Malicious"), attacks=F.count_if(_is_attack())
     )
     keys = ["continent_code", "continent_name"]
-    located_counts = attach_places(counts, located, keys, max_rows)
+    located_counts = attach_places(counts, located, keys, max_bytes)
     return _sum_by(located_counts, keys, ["flows", "malicious", "attacks"]).orderBy(F.col("flows").desc(), *keys)
 
 
@@ -143,11 +143,11 @@ def owner_attack_counts(
     keys: list[str],
     start=None,
     end=None,
-    max_rows: int | None = DEFAULT_BROADCAST_ROWS,
+    max_bytes: int | None = BROADCAST_BYTES,
 ) -> DataFrame:
     """Attack flows summed by ``keys`` over owners found through the matched block."""
     flows = filter_label(in_day_range(packets, start, end), ATTACK)
-    return owners_from_network_counts(per_network(flows), located, asn, keys, max_rows=max_rows)
+    return owners_from_network_counts(per_network(flows), located, asn, keys, max_bytes=max_bytes)
 
 
 def owners_from_network_counts(
@@ -156,33 +156,33 @@ def owners_from_network_counts(
     asn: DataFrame,
     keys: list[str],
     measure: str = "flows",
-    max_rows: int | None = DEFAULT_BROADCAST_ROWS,
+    max_bytes: int | None = BROADCAST_BYTES,
 ) -> DataFrame:
     """Counts per ``response_network_id`` summed by ``keys`` over owners found through the matched block."""
     per_key = counts.select("response_network_id", F.col(measure).alias("flows"))
-    geo = attach_places(per_key, located, ["city_network"] + COUNTRY_KEYS, max_rows, keep_block_key=True)
-    owned = attach_owner_via_block(geo, asn, max_rows)
+    geo = attach_places(per_key, located, ["city_network"] + COUNTRY_KEYS, max_bytes, keep_block_key=True)
+    owned = attach_owner_via_block(geo, asn, max_bytes)
     return _sum_by(owned, keys, ["flows"]).withColumnRenamed("flows", "count")
 
 
-def attacks_by_organization(packets, located, asn, start=None, end=None, max_rows=DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def attacks_by_organization(packets, located, asn, start=None, end=None, max_bytes=BROADCAST_BYTES) -> DataFrame:
     """Attack flows per owner name (numbers sharing a name merge), via the matched block."""
     keys = ["autonomous_system_organization"]
-    return sort_by_count(owner_attack_counts(packets, located, asn, keys, start, end, max_rows), keys)
+    return sort_by_count(owner_attack_counts(packets, located, asn, keys, start, end, max_bytes), keys)
 
 
-def top_attack_organizations(packets, located, asn, start=None, end=None, k=5, max_rows=DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def top_attack_organizations(packets, located, asn, start=None, end=None, k=5, max_bytes=BROADCAST_BYTES) -> DataFrame:
     """The ``k`` owners receiving the most Attack flows."""
     keys = ["autonomous_system_organization"]
-    return top_k(owner_attack_counts(packets, located, asn, keys, start, end, max_rows), keys, k)
+    return top_k(owner_attack_counts(packets, located, asn, keys, start, end, max_bytes), keys, k)
 
 
 def attacks_by_country_and_organization(
-    packets, located, asn, start=None, end=None, max_rows=DEFAULT_BROADCAST_ROWS
+    packets, located, asn, start=None, end=None, max_bytes=BROADCAST_BYTES
 ) -> DataFrame:
     """Attack flows per responder country and owner name."""
     keys = ["country_iso_code", "country_name", "autonomous_system_organization"]
-    return sort_by_count(owner_attack_counts(packets, located, asn, keys, start, end, max_rows), keys)
+    return sort_by_count(owner_attack_counts(packets, located, asn, keys, start, end, max_bytes), keys)
 
 
 def flows_by_label(packets: DataFrame, start=None, end=None) -> DataFrame:
@@ -322,12 +322,12 @@ __all__ = [
 ]
 
 
-def weekly_attack_trend_by_country(packets: DataFrame, located: DataFrame, start=None, end=None, max_rows=DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def weekly_attack_trend_by_country(packets: DataFrame, located: DataFrame, start=None, end=None, max_bytes=BROADCAST_BYTES) -> DataFrame:
     """Attack flows per week (starting Monday) and responder country, to follow campaigns."""
     flows = filter_label(in_day_range(packets, start, end), ATTACK).withColumn(
         "week_start", F.date_trunc("week", F.col("insert_date")).cast("date")
     )
-    located_counts = attach_places(per_network(flows, ["week_start"]), located, COUNTRY_KEYS, max_rows)
+    located_counts = attach_places(per_network(flows, ["week_start"]), located, COUNTRY_KEYS, max_bytes)
     return (
         _sum_by(located_counts, ["week_start"] + COUNTRY_KEYS, ["flows"])
         .withColumnRenamed("flows", "count")

@@ -437,7 +437,8 @@ def list_loaded_days(spark: SparkSession, folder: str) -> DataFrame:
 
 def join_probe(spark: SparkSession, folder: str) -> DataFrame:
     """Whether at least one flow resolves through all six tables."""
-    return quality.join_probe(fully_resolved_flows(spark, folder))
+    w = Warehouse(spark, folder)
+    return quality.join_probe(w.packets, w.originate, w.response, w.blocks, w.locations, w.asn)
 
 
 def review_warehouse_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens import schemas
-from flowlens.operators.sizing import broadcast_if_small
+from flowlens.operators.sizing import broadcast_if_few
 
 #: Files per micro-batch unless a stream says otherwise. Bounding a batch
 #: bounds the per-batch bookkeeping (ledger, arrival groups) as well.
@@ -85,8 +85,8 @@ def unseen_lines(batch: DataFrame, ledger: str, batch_id: int) -> tuple[DataFram
     seen = read_versioned(batch.sparkSession, ledger, batch_id)
     lines = batch
     if seen is not None:
-        known = seen.select("path", "line_no").join(broadcast_if_small(batch.select("path").distinct()), "path", "left_semi")
-        lines = batch.join(broadcast_if_small(known), ["path", "line_no"], "left_anti")
+        known = seen.select("path", "line_no").join(broadcast_if_few(batch.select("path").distinct()), "path", "left_semi")
+        lines = batch.join(broadcast_if_few(known), ["path", "line_no"], "left_anti")
     return lines, lines.select("path", "line_no").distinct()
 
 

@@ -3,14 +3,13 @@
 Cleaned flows stream in from landing files. Failed TCP connection attempts
 (states S0, REJ, RSTOS0, SH) are grouped per originating host and tumbling
 five-minute window; a window whose attempts reach at least 20 distinct
-responder hosts is a scan. Spark's checkpointed aggregation state holds the
-open windows; repeated deliveries of a log line are removed with
-watermarked de-duplication. The watermark's allowed lateness bounds the
-state: windows older than it are closed and forgotten, so it must cover
-how late capture files land.
-
-After each micro-batch, the scan windows that changed are published as a
-new version; readers take each window's newest version.
+responder hosts is a scan.
+
+A capture file can land months after its flows, so no window is ever closed.
+Each micro-batch adds the targets it saw, with their attempts, to a table, and
+readers count distinct targets per window. No task holds a window's set of
+responders, however many there are. Lines delivered again are left out by
+the ledger of consumed lines, and a rerun batch replaces its own rows.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flowlens.functions import epoch_timestamp
 from flowlens.operators import captures
-from flowlens.streaming.files import DEFAULT_FILES_PER_TRIGGER, landed_lines, read_versioned, write_version
+from flowlens.streaming.files import DEFAULT_FILES_PER_TRIGGER, landed_lines, read_versioned, record_lines, unseen_lines, write_version
 
 SCAN_STATES = ("S0", "REJ", "RSTOS0", "SH")
 MIN_RESPONDERS = 20
@@ -32,39 +31,44 @@ RESULT_SCHEMA = (
 
 
 def scan_attempts(flows: DataFrame) -> DataFrame:
-    """Failed TCP attempts: protocol ``tcp`` and a failed connection state."""
-    return flows.where((F.col("protocol") == "tcp") & F.col("connection_state").isin(*SCAN_STATES))
-
-
-def window_counts(attempts: DataFrame) -> DataFrame:
-    """Per originator and five-minute window: distinct responders and ports, and attempts."""
-    return attempts.groupBy("originate_host", F.window("event_time", WINDOW).alias("w")).agg(
-        F.size(F.collect_set("response_host")).cast("bigint").alias("responders"),
-        F.size(F.collect_set("response_port")).cast("bigint").alias("ports"),
-        F.count(F.lit(1)).alias("attempts"),
-    ).select(
-        "originate_host",
-        F.col("w.start").alias("window_start"),
-        F.col("w.end").alias("window_end"),
-        "responders",
-        "ports",
-        "attempts",
+    """Failed TCP attempts with a time: protocol ``tcp`` and a failed connection state."""
+    failed = (F.col("protocol") == "tcp") & F.col("connection_state").isin(*SCAN_STATES)
+    return flows.where(failed).withColumn("event_time", epoch_timestamp("timestamp")).where(F.col("event_time").isNotNull())
+
+
+def window_targets(attempts: DataFrame) -> DataFrame:
+    """Attempts per originator, five-minute window, responder host and port."""
+    return (
+        attempts.groupBy("originate_host", F.window("event_time", WINDOW).alias("w"), "response_host", "response_port")
+        .agg(F.count(F.lit(1)).alias("attempts"))
+        .select("originate_host", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "response_host", "response_port", "attempts")
     )
 
 
+def scans(targets: DataFrame, min_responders: int = MIN_RESPONDERS) -> DataFrame:
+    """Windows whose targets include at least ``min_responders`` distinct hosts."""
+    counts = targets.groupBy("originate_host", "window_start", "window_end").agg(
+        F.count_distinct("response_host").alias("responders"),
+        F.count_distinct("response_port").alias("ports"),
+        F.sum("attempts").alias("attempts"),
+    )
+    return counts.where(F.col("responders") >= min_responders)
+
+
 def port_scan_windows(flows: DataFrame, min_responders: int = MIN_RESPONDERS) -> DataFrame:
-    """Batch form: scan windows of cleaned flows carrying ``event_time``."""
-    return window_counts(scan_attempts(flows)).where(F.col("responders") >= min_responders)
+    """Batch form: scan windows of cleaned flows."""
+    return scans(window_targets(scan_attempts(flows)), min_responders)
 
 
-def merge_scans(updated: DataFrame, batch_id: int, out: str, min_responders: int = MIN_RESPONDERS) -> None:
-    """Publish the scan windows this batch changed as version ``batch_id``.
+def scan_batch(batch: DataFrame, batch_id: int, out: str, ledger: str) -> None:
+    """Add one micro-batch's targets to ``out`` (rerun-safe).
 
-    Only changed windows are written, so a batch costs what it changed, not
-    the size of everything found so far. A window's counts only grow, so the
-    newest version holding a window is its current state.
+    Only lines with a failed attempt enter the ledger; other lines never count.
     """
-    write_version(updated.where(F.col("responders") >= min_responders), out, batch_id)
+    lines, _ = unseen_lines(batch, ledger, batch_id)
+    attempts = scan_attempts(captures.clean_flows(lines, keep=["path", "line_no"]))
+    write_version(window_targets(attempts), out, batch_id)
+    record_lines(attempts.select("path", "line_no"), ledger, batch_id)
 
 
 def stream_port_scan_windows(
@@ -72,42 +76,23 @@ def stream_port_scan_windows(
     landing: str,
     out: str,
     checkpoint: str,
-    allowed_lateness: str = "120 days",
     max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the scan-detection stream publishing to ``out``."""
-    lines = landed_lines(spark, landing, max_files_per_trigger)
-    flows = (
-        captures.clean_flows(lines, keep=["path", "line_no"], dedupe=False)
-        .withColumn("event_time", epoch_timestamp("timestamp"))
-        .where(F.col("event_time").isNotNull())
-    )
-    # Only failed TCP attempts enter the de-duplication state, keyed by the
-    # line's (path, line_no); the rest of the traffic never reaches state.
-    attempts = (
-        scan_attempts(flows)
-        .select("path", "line_no", "event_time", "originate_host", "response_host", "response_port")
-        .withWatermark("event_time", allowed_lateness)
-        .dropDuplicatesWithinWatermark(["path", "line_no"])
-    )
-    counts = window_counts(attempts)
+    """Start the stream that gathers scan targets in ``out``."""
+    ledger = f"{checkpoint}/ledger"
     writer = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(lambda df, bid: merge_scans(df, bid, out))
-        .option("checkpointLocation", checkpoint)
+        landed_lines(spark, landing, max_files_per_trigger)
+        .writeStream.foreachBatch(lambda df, bid: scan_batch(df, bid, out, ledger))
+        .option("checkpointLocation", f"{checkpoint}/source")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def published_scans(spark: SparkSession, out: str) -> DataFrame:
-    """Every scan window found so far, each at its newest published counts."""
-    versions = read_versioned(spark, out)
-    if versions is None:
+def published_scans(spark: SparkSession, out: str, min_responders: int = MIN_RESPONDERS) -> DataFrame:
+    """Every scan window found so far, over all micro-batches."""
+    targets = read_versioned(spark, out)
+    if targets is None:
         return spark.createDataFrame([], RESULT_SCHEMA)
-    values = ["window_end", "responders", "ports", "attempts"]
-    newest = versions.groupBy("originate_host", "window_start").agg(
-        F.max_by(F.struct(*values), F.col("batch_id")).alias("v")
-    )
-    return newest.select("originate_host", "window_start", *[F.col(f"v.{c}").alias(c) for c in values])
+    return scans(targets, min_responders)

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flowlens.functions import epoch_date, parse_bigint
 from flowlens.operators import captures
-from flowlens.operators.sizing import broadcast_if_small
+from flowlens.operators.sizing import broadcast_if_few
 from flowlens.session import shared_dir
 from flowlens.streaming.files import DEFAULT_FILES_PER_TRIGGER, landed_lines, latest_version, record_lines, unseen_lines, write_version
 
@@ -61,7 +61,7 @@ def watermark_batch(
     # over strictly earlier groups is each group's watermark.
     earlier = Window.orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
     marks = groups.withColumn("watermark", F.max("group_max").over(earlier) - F.lit(lateness_seconds)).checkpoint()
-    flagged = flows.join(broadcast_if_small(marks.select("landed_at", "watermark")), "landed_at").withColumn(
+    flagged = flows.join(broadcast_if_few(marks.select("landed_at", "watermark")), "landed_at").withColumn(
         "late", F.coalesce(F.col("event") < F.col("watermark"), F.lit(False))
     )
     batch_counts = flagged.groupBy("day").agg(

@@ -75,10 +75,11 @@ def test_clean_flows_drop_honeypots_and_unpack_labels(sample):
     assert rows["C8"]["year"] is None
 
 
-@pytest.mark.parametrize("max_rows", [None, 0, 1000])
-def test_repeated_lines_count_once_whichever_way(sample, max_rows):
+@pytest.mark.parametrize("buckets", [1, captures.PATH_BUCKETS])
+def test_repeated_lines_count_once(sample, buckets, monkeypatch):
+    monkeypatch.setattr(captures, "PATH_BUCKETS", buckets)
     lines = captures.data_lines(sample)
-    deduped = captures.distinct_lines(lines, sample, max_rows=max_rows)
+    deduped = captures.distinct_lines(lines, sample)
     keys = [(r["path"], r["line_no"]) for r in deduped.collect()]
     assert len(keys) == len(set(keys)) == 10
 
@@ -158,3 +159,9 @@ def test_a_file_delivered_twice_shows_its_first_landing(spark):
     table = spark.createDataFrame(rows, "path string, line_no bigint, line string, landed_at timestamp")
     row = captures.capture_file_inventory(table).first()
     assert (row["landed_at"], row["total_lines"]) == (first, 2)
+
+
+def test_flows_without_a_day_are_not_counted_by_day(sample):
+    rows = captures.flows_by_capture_day(sample).collect()
+    assert all(r["day"] for r in rows)
+    assert sum(r["flows"] for r in rows) == 6  # C8 has no numeric time

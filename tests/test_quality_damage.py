@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from flowlens.operators import enrich, quality
+from flowlens.operators import quality
 from flowlens.plans.dimensions import reconcile_dimensions
 from flowlens.sources import lookups
 from flowlens.sources.jdbc import day_predicates
@@ -21,6 +21,14 @@ def facts(spark, small):
     }
 
 
+def lookup_tables(spark, small):
+    return (
+        lookups.read_city_blocks(read_table(spark, small, "city_blocks")),
+        read_table(spark, small, "city_locations"),
+        lookups.read_asn(read_table(spark, small, "asn")),
+    )
+
+
 def test_parity_and_alignment_catch_a_missing_day(spark, small):
     t = facts(spark, small)
     first = t["packets"].agg(F.min("insert_date")).first()[0]
@@ -32,7 +40,7 @@ def test_parity_and_alignment_catch_a_missing_day(spark, small):
     review = {r["check_name"]: r for r in quality.review_warehouse_quality(
         quality.partition_alignment(t["packets"], t["originate_packets"], damaged),
         quality.fact_count_parity(t["packets"], t["originate_packets"], damaged),
-        quality.join_probe(t["packets"].limit(0)),
+        quality.join_probe(t["packets"].limit(0), t["originate_packets"], damaged, *lookup_tables(spark, small)),
     ).collect()}
     assert not review["partition_alignment"]["passed"] and review["partition_alignment"]["failures"] >= 1
     assert not review["join_probe"]["passed"] and review["join_probe"]["failures"] == 1
@@ -68,14 +76,19 @@ def test_dimension_reconciliation_flags_a_lost_row(spark, small):
     assert not report["ok"] and report["source_rows"] == report["loaded_rows"] + 1
 
 
-def test_probe_passes_on_clean_tables(spark, small):
-    t = facts(spark, small)
-    blocks = lookups.read_city_blocks(read_table(spark, small, "city_blocks"))
-    full = enrich.fully_resolved_flows(
-        t["packets"], t["originate_packets"], t["response_packets"], blocks,
-        read_table(spark, small, "city_locations"), lookups.read_asn(read_table(spark, small, "asn")),
-    )
-    assert quality.join_probe(full).first()["ok"]
+def test_probe_needs_every_table(spark, small):
+    tables = [*facts(spark, small).values(), *lookup_tables(spark, small)]
+    assert quality.join_probe(*tables).first()["ok"]
+    for i, table in enumerate(tables):
+        assert not quality.join_probe(*tables[:i], table.limit(0), *tables[i + 1 :]).first()["ok"]
+
+
+def test_repeated_rows_are_told_from_rows_with_nulls_elsewhere(spark):
+    day = dt.date(2026, 3, 1)
+    rows = [("a", None, day), (None, "a", day), ("a", "a", day), ("b", None, day), ("b", None, day), ("b", None, day), ("c", "c", None), ("c", "c", None)]
+    table = spark.createDataFrame(rows, "uid string, label string, insert_date date")
+    found = quality.duplicate_fact_rows({"flows": table}).collect()
+    assert {tuple(r) for r in found} == {("flows", day, 2, 1), ("flows", None, 1, 1)}
 
 
 def test_day_predicates_split_a_range_per_day():

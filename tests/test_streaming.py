@@ -118,6 +118,20 @@ def test_port_scan_windows_detect_a_scanner(spark, scratch):
     assert rows[0]["window_start"] == dt.datetime(2026, 3, 1, 0, 0)
 
 
+def test_port_scan_of_a_file_that_lands_months_late(spark, scratch):
+    def attempts(n, start, path, landed):
+        return [(path, i + 1, line(start + i, f"S{i}", orig="192.168.0.66", resp=f"240.0.2.{i}", state="REJ"), landed) for i in range(n)]
+
+    day = 86_400
+    late = attempts(25, 1772323200, "Malware-Capture-1-1/bro/late.log", dt.datetime(2026, 9, 17))
+    recent = attempts(5, 1772323200 + 200 * day, "Malware-Capture-1-1/bro/recent.log", dt.datetime(2026, 9, 17))
+    for rows in (recent, late[:10], late[5:], late):
+        land(spark, f"{scratch}/landing", rows)
+        port_scan.stream_port_scan_windows(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/cp").awaitTermination()
+    rows = port_scan.published_scans(spark, f"{scratch}/out").collect()
+    assert [(r["window_start"], r["responders"], r["attempts"]) for r in rows] == [(dt.datetime(2026, 3, 1), 25, 25)]
+
+
 def test_live_attack_counts_match_the_batch_report(spark, small, scratch):
     from flowlens.operators import reports
     from flowlens.sources.tables import read_table
