@@ -9,6 +9,10 @@ searches for the next gzip member or ``WARC/`` version line that holds a valid
 record, goes on there, and returns the skipped bytes as a gap, so nothing is
 lost silently. Compressed and plain archives, and mixtures, are read alike.
 
+A gzip member can hold many records. Those before and after a damaged one are
+kept, and so are those that a broken member gives before its error. As that
+error may show late, they must prove themselves by a digest.
+
 A NULL payload is stored as an empty one and a NULL URL is left out. Rows that
 repeat whole give one record each.
 """
@@ -20,7 +24,8 @@ import hashlib
 import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import pandas as pd
 from pyarrow import fs
@@ -150,8 +155,11 @@ def _number(urn: str | None) -> int | None:
     return int(found[1]) if found else None
 
 
-def parse_record(data: bytes, at: int) -> tuple[dict, int] | None:
-    """The record at ``at`` and where it ends, or None if a check fails."""
+def parse_record(data: bytes, at: int, proven: bool = False) -> tuple[dict, int] | None:
+    """The record at ``at`` and where it ends, or None if a check fails.
+
+    With ``proven``, a record without a digest of its block fails too.
+    """
     if data[at : at + len(VERSION)] != VERSION:
         return None
     middle = data.find(b"\r\n\r\n", at)
@@ -164,6 +172,8 @@ def parse_record(data: bytes, at: int) -> tuple[dict, int] | None:
     start = middle + 4
     end = start + int(head["content-length"])
     block = data[start:end]
+    if proven and "warc-block-digest" not in head:
+        return None
     if data[end : end + 4] != b"\r\n\r\n" or head.get("warc-block-digest", f"sha1:{digest(block)}") != f"sha1:{digest(block)}":
         return None
     http, _, payload = block.partition(b"\r\n\r\n")
@@ -180,62 +190,74 @@ def parse_record(data: bytes, at: int) -> tuple[dict, int] | None:
     }, end + 4
 
 
-def _unpacked(data: bytes, at: int) -> tuple[bytes, int] | None:
-    """The gzip member at ``at`` and where it ends, or None if it is damaged."""
-    reader, parts, view, to = zlib.decompressobj(31), [], memoryview(data), at
-    try:
-        while not reader.eof and to < len(data):
-            parts.append(reader.decompress(view[to : to + 65536]))
-            to += 65536
-    except zlib.error:
-        return None
-    return (b"".join(parts), min(to, len(data)) - len(reader.unused_data)) if reader.eof else None
+def _unpacked(data: bytes, at: int) -> tuple[bytes, int | None, bool]:
+    """What the gzip member at ``at`` gives before it breaks off, its end if it is whole, and if it met no error."""
+    reader, parts, view, to, step = zlib.decompressobj(31), [], memoryview(data), at, 65536
+    while not reader.eof and to < len(data):
+        before = reader.copy() if step > 1 else None
+        try:
+            parts.append(reader.decompress(view[to : to + step]))
+            to += step
+        except zlib.error:
+            if before is None:
+                return b"".join(parts), None, False
+            # An error takes the output of its step along, so single bytes lead up to it.
+            reader, step = before, 1
+    return b"".join(parts), min(to, len(data)) - len(reader.unused_data) if reader.eof else None, True
+
+
+def _scan(data: bytes, entry: Callable, marks: tuple[bytes, ...]) -> Iterator[tuple]:
+    """Start, end and content of every valid entry, and of the bytes between, whose content is None."""
+    at, lost = 0, None
+    while at < len(data):
+        found = entry(data, at)
+        if found is None:
+            lost = at if lost is None else lost
+            at = min((i for i in (data.find(mark, at + 1) for mark in marks) if i >= 0), default=len(data))
+            continue
+        if lost is not None:
+            yield lost, at, None
+            lost = None
+        yield at, found[1], found[0]
+        at = found[1]
+    if lost is not None:
+        yield lost, len(data), None
 
 
 def _entry(data: bytes, at: int) -> tuple[list[dict], int] | None:
-    """The valid records of what starts at ``at``: a member or a plain record."""
+    """The records of the member or plain record at ``at``, gaps between them, and its end; None without a valid one."""
     if data[at : at + len(GZIP)] != GZIP:
         found = parse_record(data, at)
         return found and ([found[0]], found[1])
-    unpacked = _unpacked(data, at)
-    if unpacked is None:
+    inside, end, sound = _unpacked(data, at)
+    if end is not None and not inside:
+        return [], end
+    parts = list(_scan(inside, partial(parse_record, proven=not sound), (VERSION,)))
+    last = max((stop for _, stop, one in parts if one), default=None)
+    if last is None:
         return None
-    inside, to, records = unpacked[0], 0, []
-    while to < len(inside):
-        found = parse_record(inside, to)
-        if found is None:
-            return None
-        records.append(found[0])
-        to = found[1]
-    return records, unpacked[1]
+    if end is None:
+        # Only what the last valid record was unpacked from surely belongs to this member.
+        parts = [part for part in parts if part[1] <= last]
+        reader = zlib.decompressobj(31)
+        reader.decompress(memoryview(data)[at:], last - 1)
+        end = len(data) - len(reader.unconsumed_tail)
+    return [one or {"gap": f"no valid record in unpacked bytes {start} to {stop}"} for start, stop, one in parts], end
 
 
 def salvage(data: bytes) -> Iterator[dict]:
     """Every valid record of an archive, and a gap for all bytes between."""
-    at, lost = 0, None
-    while at < len(data):
-        found = _entry(data, at)
-        if found is None:
-            lost = at if lost is None else lost
-            next_starts = [i for i in (data.find(GZIP, at + 1), data.find(VERSION, at + 1)) if i >= 0]
-            at = min(next_starts, default=len(data))
-            continue
-        if lost is not None:
-            yield {"start": lost, "length": at - lost, "gap": "no valid record"}
-            lost = None
-        records, end = found
-        for one in records:
-            yield one | {"start": at, "length": end - at}
-        at = end
-    if lost is not None:
-        yield {"start": lost, "length": len(data) - lost, "gap": "no valid record"}
+    for start, end, found in _scan(data, _entry, (GZIP, VERSION)):
+        for one in [{"gap": "no valid record"}] if found is None else found:
+            yield one | {"start": start, "length": end - start}
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
     """Records and gaps of the archives whose ``path`` is given.
 
     A row with ``gap`` set is a run of ``length`` bytes from ``start`` that
-    holds no valid record; log or keep those. An archive is read whole, in a
+    holds no valid record, or a member of which the named unpacked bytes hold
+    none; log or keep those. An archive is read whole, in a
     task of its own when there are as many tasks as archives.
     """
     names = [part.split()[0] for part in RECORDS.split(", ")]

@@ -76,6 +76,29 @@ def test_salvage_recovers_later_records():
     assert list(warc.salvage(b"")) == []
 
 
+def test_salvage_inside_members():
+    """The damage is made up for the test: members of six records, altered or cut."""
+    random = np.random.default_rng(8)
+    made = [warc.record(i, None, random.bytes(3000).hex().encode(), None, "1970-01-01T00:00:00Z") for i in range(7)]
+    after = warc.member(made[6])
+
+    def found(data):
+        rows = list(warc.salvage(data + after))
+        ends = {r["start"] + r["length"] for r in rows}
+        assert len(data + after) in ends and {r["start"] for r in rows} <= ends | {0}
+        return [r["page_id"] for r in rows if "gap" not in r], [r["gap"] for r in rows if "gap" in r]
+
+    altered = made[2].replace(b"\r\n\r\n", b"\r\n\r\n?", 1)
+    start = len(made[0] + made[1])
+    lost = f"no valid record in unpacked bytes {start} to {start + len(altered)}"
+    assert found(warc.member(b"".join([*made[:2], altered, *made[3:6]]))) == ([0, 1, 3, 4, 5, 6], [lost])
+    whole = warc.member(b"".join(made[:6]))
+    assert found(whole) == ([0, 1, 2, 3, 4, 5, 6], [])
+    assert found(whole[: len(whole) * 7 // 12]) == ([0, 1, 2, 6], ["no valid record"])
+    assert found(whole[:-8] + bytes(8)) == ([0, 1, 2, 3, 4, 5, 6], ["no valid record"])
+    assert [r.get("page_id") for r in warc.salvage(whole[: len(whole) * 7 // 12])] == [0, 1, 2, None]
+
+
 def test_nearest_vectors(spark):
     random = np.random.default_rng(3)
     rows = [(i, random.normal(size=8).tolist()) for i in range(400)]
