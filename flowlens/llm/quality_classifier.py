@@ -1,5 +1,9 @@
 """Score document quality by co-training a text view and a metadata view.
 
+The text view counts letters and words, and measures how much a text repeats its
+words, passages and lines: junk often repeats ordinary prose. The metadata view
+sees language, source and length.
+
 Each view has a classifier of its own. In every round, each labels the unlabelled
 documents that it is sure of, and the other one learns from those labels too.
 Pseudo-labels make a view overconfident, so a last classifier over both views'
@@ -17,7 +21,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, HashingTF, Normalizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.staging import staged
@@ -25,21 +29,34 @@ from flowlens.staging import staged
 FIT_DOCS = 10_000
 ROUNDS = 2
 SURE = 0.95
+REPEATED = ("words", "passages", "lines")
 VIEWS = {"content": "metadata", "metadata": "content"}
 
 
+def _repeated(items: Column) -> Column:
+    """The share of array elements that an equal one precedes."""
+    return (F.size(items) - F.size(F.array_distinct(items))) / F.greatest(F.size(items), F.lit(1))
+
+
 def _views(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
-    filled = docs.select(
+    split = docs.select(
         "doc_id",
         F.split(text, "").alias("letters"),
+        F.split(F.lower(text), r"\s+").alias("words"),
+        F.split(text, r"\n\s*").alias("lines"),
         F.coalesce("lang", F.lit("")).alias("lang"),
         F.coalesce("source", F.lit("")).alias("source"),
         F.log1p(F.char_length(text)).alias("size"),
     )
+    passages = F.transform("words", lambda word, i: F.xxhash64(word, F.get("words", i + 1), F.get("words", i + 2)))
+    filled = split.withColumn("passages", passages).withColumns({f"repeated_{part}": _repeated(F.col(part)) for part in REPEATED})
     stages = [
-        HashingTF(inputCol="letters", outputCol="counts", numFeatures=4096),
-        Normalizer(inputCol="counts", outputCol="content"),
+        HashingTF(inputCol="letters", outputCol="letter_counts", numFeatures=4096),
+        Normalizer(inputCol="letter_counts", outputCol="letter_shares"),
+        HashingTF(inputCol="words", outputCol="word_counts", numFeatures=16384),
+        Normalizer(inputCol="word_counts", outputCol="word_shares"),
+        VectorAssembler(inputCols=["letter_shares", "word_shares", *(f"repeated_{part}" for part in REPEATED)], outputCol="content"),
         FeatureHasher(inputCols=["lang", "source", "size"], outputCol="metadata", numFeatures=1024),
     ]
     return Pipeline(stages=stages).fit(filled).transform(filled).select("doc_id", "content", "metadata")
@@ -47,7 +64,8 @@ def _views(docs: DataFrame) -> DataFrame:
 
 def _fit_view(rows: DataFrame, view: str):
     learner = LogisticRegression(
-        featuresCol=view, regParam=1e-4, probabilityCol=f"p_{view}", rawPredictionCol=f"odds_{view}", predictionCol=f"y_{view}"
+        featuresCol=view, regParam=1e-4,
+        probabilityCol=f"p_{view}", rawPredictionCol=f"odds_{view}", predictionCol=f"y_{view}",
     )
     return learner.fit(rows.where("label IS NOT NULL"))
 

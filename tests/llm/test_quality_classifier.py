@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+from itertools import permutations
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,3 +52,14 @@ def test_rare_labels_all_enter_the_sample(spark):
     sample = quality_classifier.fitting_sample(many, few, 100)
     assert sample.where("label = 1").count() == 50
     assert 50 <= sample.where("label IS NULL").count() <= 200
+
+
+def test_repeated_prose_is_not_good_prose(spark):
+    """Made-up texts of words with equal letters; the bad ones say few words again and again."""
+    draw = random.Random(5)
+    words = ["".join(letters) for letters in permutations("rates")][:60]
+    rows = [(i, " ".join(draw.sample(words, 40) if i % 2 else draw.sample(words, 8) * 5), "en", "web") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(300)], "doc_id long, quality int")
+    found = quality_classifier.score(docs, labels).where("doc_id >= 300").collect()
+    assert sum((r["quality"] >= 0.5) == (r["doc_id"] % 2 == 1) for r in found) >= 95
