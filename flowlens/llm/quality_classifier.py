@@ -9,8 +9,8 @@ documents that it is sure of, and the other one learns from those labels too.
 Pseudo-labels make a view overconfident, so a last classifier over both views'
 log-odds, fitted to true labels alone, calibrates and combines them.
 
-Fitting uses about ``FIT_DOCS`` labelled documents and as many unlabelled ones at
-most; every document is scored. NULL values count as empty ones. A document that
+Fitting uses about ``FIT_DOCS`` documents of each label and as many unlabelled ones
+at most, weighted by their true shares; every document is scored. NULL values count as empty ones. A document that
 is labelled several times takes its best label; without labels of both kinds
 every document scores one half.
 """
@@ -64,20 +64,24 @@ def _views(docs: DataFrame) -> DataFrame:
 
 def _fit_view(rows: DataFrame, view: str):
     learner = LogisticRegression(
-        featuresCol=view, regParam=1e-4,
+        featuresCol=view, weightCol="weight", regParam=1e-4,
         probabilityCol=f"p_{view}", rawPredictionCol=f"odds_{view}", predictionCol=f"y_{view}",
     )
     return learner.fit(rows.where("label IS NOT NULL"))
 
 
 def fitting_sample(docs: DataFrame, labels: DataFrame, size: int = FIT_DOCS) -> DataFrame:
-    """``doc_id`` and ``label`` of about ``size`` labelled and ``size`` other documents at most."""
+    """About ``size`` documents at most of each ``label``, and of those without.
+
+    ``weight`` is the number of documents that each one stands for.
+    """
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.max("quality").cast("double").alias("label"))
     ids = docs.select("doc_id").join(known, "doc_id", "left")
-    n = ids.agg(F.count("label").alias("labelled"), F.count_if(F.col("label").isNull()).alias("others")).first()
-    share = F.when(F.col("label").isNull(), size / max(size, n["others"])).otherwise(size / max(size, n["labelled"]))
+    weight = F.lit(1.0)
+    for kind in ids.groupBy("label").count().collect():
+        weight = F.when(F.col("label").eqNullSafe(F.lit(kind["label"])), max(1.0, kind["count"] / size)).otherwise(weight)
     steps = 1 << 40
-    return ids.where(F.pmod(F.xxhash64("doc_id"), F.lit(steps)) < share * steps).distinct()
+    return ids.withColumn("weight", weight).where(F.pmod(F.xxhash64("doc_id"), F.lit(steps)) * F.col("weight") < steps).distinct()
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> PipelineModel | None:
@@ -94,11 +98,11 @@ def fit(docs: DataFrame, labels: DataFrame) -> PipelineModel | None:
         for view, other in VIEWS.items():
             sure = vector_to_array(f"p_{other}")[1]
             guess = F.when(sure >= SURE, 1.0).when(sure <= 1 - SURE, 0.0)
-            taught[view] = models[other].transform(pool).select("doc_id", *VIEWS, F.coalesce("label", guess).alias("label"))
+            taught[view] = models[other].transform(pool).select("doc_id", "weight", *VIEWS, F.coalesce("label", guess).alias("label"))
     views = [_fit_view(rows, view) for view, rows in taught.items()]
     both = VectorAssembler(inputCols=[f"odds_{view}" for view in VIEWS], outputCol="odds")
     judged = PipelineModel([*views, both]).transform(pool).where("label IN (0, 1)")
-    combined = LogisticRegression(featuresCol="odds", regParam=1e-3).fit(judged)
+    combined = LogisticRegression(featuresCol="odds", weightCol="weight", regParam=1e-3).fit(judged)
     return PipelineModel([*views, both, combined])
 
 

@@ -63,3 +63,12 @@ def test_repeated_prose_is_not_good_prose(spark):
     labels = spark.createDataFrame([(i, i % 2) for i in range(300)], "doc_id long, quality int")
     found = quality_classifier.score(docs, labels).where("doc_id >= 300").collect()
     assert sum((r["quality"] >= 0.5) == (r["doc_id"] % 2 == 1) for r in found) >= 95
+
+
+def test_both_kinds_enter_the_sample_when_one_is_rare(spark):
+    many = spark.range(50_000).withColumnRenamed("id", "doc_id")
+    labels = many.withColumn("quality", F.when(F.col("doc_id") % 10_000 == 0, 0).otherwise(1))
+    sample = quality_classifier.fitting_sample(many, labels, 100)
+    rows = {r["label"]: (r["n"], r["stands_for"]) for r in sample.groupBy("label").agg(F.count("*").alias("n"), F.sum("weight").alias("stands_for")).collect()}
+    assert rows[0.0] == (5, 5)
+    assert 50 <= rows[1.0][0] <= 200 and 25_000 <= rows[1.0][1] <= 100_000
