@@ -155,10 +155,22 @@ def _number(urn: str | None) -> int | None:
     return int(found[1]) if found else None
 
 
+def _agrees(stated: str, data: bytes) -> bool | None:
+    """Whether ``data`` has the stated digest; None if that can't be checked."""
+    name, _, value = stated.partition(":")
+    name = name.strip().lower().replace("-", "")
+    if name not in ("md5", "sha1", "sha256", "sha512"):
+        return None
+    made, value = hashlib.new(name, data).digest(), value.strip().rstrip("=").lower()
+    forms = (made.hex(), base64.b32encode(made).decode().rstrip("=").lower())
+    return value in forms if len(value) in map(len, forms) else None
+
+
 def parse_record(data: bytes, at: int, proven: bool = False) -> tuple[dict, int] | None:
     """The record at ``at`` and where it ends, or None if a check fails.
 
-    With ``proven``, a record without a digest of its block fails too.
+    Digests of unknown algorithms or encodings are not checked. With ``proven``,
+    a record without a checked digest of its block fails too.
     """
     if data[at : at + len(VERSION)] != VERSION:
         return None
@@ -172,11 +184,12 @@ def parse_record(data: bytes, at: int, proven: bool = False) -> tuple[dict, int]
     start = middle + 4
     end = start + int(head["content-length"])
     block = data[start:end]
-    if proven and "warc-block-digest" not in head:
-        return None
-    if data[end : end + 4] != b"\r\n\r\n" or head.get("warc-block-digest", f"sha1:{digest(block)}") != f"sha1:{digest(block)}":
+    agrees = _agrees(head.get("warc-block-digest", ""), block)
+    if data[end : end + 4] != b"\r\n\r\n" or agrees is False or (proven and not agrees):
         return None
-    http, _, payload = block.partition(b"\r\n\r\n")
+    http, payload = b"", block
+    if head.get("content-type", "").lower().startswith("application/http"):
+        http, _, payload = block.partition(b"\r\n\r\n")
     stated = re.search(rb"(?im)^content-length: *(\d+)", http)
     revisit = head.get("warc-type") == "revisit"
     return {

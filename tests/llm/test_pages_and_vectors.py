@@ -99,6 +99,21 @@ def test_salvage_inside_members():
     assert [r.get("page_id") for r in warc.salvage(whole[: len(whole) * 7 // 12])] == [0, 1, 2, None]
 
 
+def test_records_of_other_tools():
+    """Made-up records with other digests, and without an HTTP header."""
+    block = b"first part\r\n\r\nsecond part"
+
+    def payload(stated, kind="text/plain"):
+        head = f"WARC/1.0\r\nWARC-Type: resource\r\nContent-Type: {kind}\r\nWARC-Block-Digest: {stated}\r\nContent-Length: {len(block)}\r\n\r\n"
+        found = warc.parse_record(head.encode() + block + b"\r\n\r\n", 0)
+        return found and found[0]["payload"]
+
+    for stated in (f"sha256:{hashlib.sha256(block).hexdigest()}", f"sha1:{hashlib.sha1(block).hexdigest()}", "blake3:00"):
+        assert payload(stated) == block
+        assert payload(stated, "application/http; msgtype=response") == b"second part"
+    assert payload(f"sha256:{hashlib.sha256(b'').hexdigest()}") is None
+
+
 def test_nearest_vectors(spark):
     random = np.random.default_rng(3)
     rows = [(i, random.normal(size=8).tolist()) for i in range(400)]
