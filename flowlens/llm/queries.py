@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flowlens.llm import jaccard_join, license_scan, mixing, multi_index, packing, quality_classifier, quality_rules, toxicity, url_filter, warc
 from flowlens.session import new_run_dir
+from flowlens.staging import staged
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -106,10 +107,13 @@ def link_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every page as it comes back from the archives it was written to."""
+    """Every page as it comes back from the archives it was written to.
+
+    What the archives lost is kept beside them, in a table named ``archive-losses``.
+    """
     archives = warc.write_archives(_table(spark, folder, "pages"), new_run_dir(spark, "warc"))
-    return (
-        warc.read_archives(archives)
-        .where(F.col("gap").isNull())
-        .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "path", "start", "length")
+    found = staged(warc.read_archives(archives).drop("payload"), "archive-records")
+    staged(warc.losses(archives, found), "archive-losses")
+    return found.where(F.col("gap").isNull()).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "path", "start", "length"
     )

@@ -293,6 +293,15 @@ def read_archives(archives: DataFrame) -> DataFrame:
     return archives.select("path").repartition(max(1, archives.count()), "path").mapInPandas(read, RECORDS)
 
 
+def losses(archives: DataFrame, found: DataFrame) -> DataFrame:
+    """What ``found``, read from the written ``archives``, lacks: its gaps, and a row for each archive short of records."""
+    read = found.groupBy("path").agg(F.count_if(F.col("gap").isNull()).alias("read"))
+    missing = F.col("records") - F.coalesce("read", F.lit(0))
+    short = archives.join(read, "path", "left").where(missing > 0).select("path", F.concat(missing, F.lit(" records missing")).alias("gap"))
+    gaps = found.where(F.col("gap").isNotNull()).select("path", "start", "length", "gap")
+    return gaps.unionByName(short, allowMissingColumns=True)
+
+
 def _frame(rows: list[dict], names: list[str]) -> pd.DataFrame:
     frame = pd.DataFrame(rows, columns=names, dtype=object)
     for name in ("start", "length", "page_id", "payload_bytes", "refers_to"):

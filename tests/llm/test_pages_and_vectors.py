@@ -6,6 +6,7 @@ import hashlib
 from base64 import b32encode
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from flowlens.llm import multi_index, url_filter, warc
 
@@ -114,6 +115,17 @@ def test_records_of_other_tools():
     assert payload(f"sha256:{hashlib.sha256(b'').hexdigest()}") is None
 
 
+def test_losses_are_listed(spark, scratch):
+    """The damage is made up for the test: an archive's first bytes are overwritten."""
+    archives = warc.write_archives(pages(spark).coalesce(1), f"{scratch}/archives")
+    assert warc.losses(archives, warc.read_archives(archives)).count() == 0
+    path = archives.first()["path"]
+    with open(path, "r+b") as file:
+        file.write(bytes(20))
+    rows = warc.losses(archives, warc.read_archives(archives)).where(F.col("path") == path).collect()
+    assert sorted(r["gap"] for r in rows) == ["1 records missing", "no valid record"]
+
+
 def test_nearest_vectors(spark):
     random = np.random.default_rng(3)
     rows = [(i, random.normal(size=8).tolist()) for i in range(400)]
