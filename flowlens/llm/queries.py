@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.llm import jaccard_join, license_scan, mixing, multi_index, packing, quality_classifier, quality_rules, toxicity, url_filter, warc
+from flowlens.llm import (
+    importance_sampling,
+    jaccard_join,
+    license_scan,
+    line_dedup,
+    mixing,
+    multi_index,
+    packing,
+    quality_classifier,
+    quality_rules,
+    token_alignment,
+    toxicity,
+    url_filter,
+    warc,
+)
 from flowlens.session import new_run_dir
 from flowlens.staging import staged
 
@@ -117,3 +131,33 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     return found.where(F.col("gap").isNull()).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "path", "start", "length"
     )
+
+
+def resample_toward_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark, and the rank of those drawn.
+
+    A quarter of the documents with at least 20 words are drawn.
+    """
+    docs = _table(spark, folder, "documents")
+    gain = importance_sampling.gains(
+        importance_sampling.bucket_counts(docs), importance_sampling.bucket_counts(_table(spark, folder, "benchmark"))
+    )
+    scored = staged(importance_sampling.score(docs, gain), "scored")
+    drawn = staged(importance_sampling.draw(scored.where(F.col("n_words") >= 20)), "drawn")
+    ranked = importance_sampling.ranked(drawn.where("drawn").drop("drawn"), F.desc("score"), F.asc("doc_id"))
+    rest = drawn.where("NOT drawn").drop("drawn").unionByName(scored.where(F.col("n_words") < 20))
+    return ranked.unionByName(rest.withColumn("rank", F.lit(None).cast("long"))).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    aligned = token_alignment.align(_table(spark, folder, "documents"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return token_alignment.count_links(staged(aligned.withColumn("groups_sha256", digest).drop("groups"), "aligned"))
+
+
+def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of lines, of dropped ones, and the digest of the rest."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    cut = line_dedup.apply_bitmaps(docs, line_dedup.keep_bitmaps(docs))
+    return cut.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
