@@ -271,6 +271,29 @@ def clean_flows(
     )
 
 
+def sorted_lines(conn_lines: DataFrame, excluded: Iterable[str] = schemas.HONEYPOT_CAPTURES) -> DataFrame:
+    """Flows and malformed lines of the non-excluded captures, told apart by ``kind``.
+
+    Each line is parsed once. ``flows`` rows hold the columns of
+    :func:`clean_flows`, ``malformed`` rows those of :func:`malformed_lines`; the
+    other columns are NULL. A well-formed line without a numeric time is both.
+    """
+    lines = exclude_captures(data_lines(conn_lines.select("path", "line_no", "line")), excluded)
+    parsed = with_fields(distinct_lines(lines, conn_lines)).withColumn("reason", malformed_reason())
+    kinds = F.array(F.when(is_well_formed(), F.lit("flows")), F.when(F.col("reason").isNotNull(), F.lit("malformed")))
+    told = parsed.select("*", F.explode(F.array_compact(kinds)).alias("kind"))
+    first20 = [name for name, _ in schemas.CONN_LOG_COLUMNS[:20]]
+    typed = told.select("kind", "path", "line_no", "reason", F.col("field_count").cast("int").alias("field_count"), "line", *log_columns())
+    flow = [*first20, *label_columns("tunnel_parents"), *calendar_columns("ts")]
+    names = [*first20, "tunnel_parents", "label", "detailed_label", "timestamp", "year", "month", "day"]
+    is_flow = F.col("kind") == "flows"
+    return typed.select(
+        "kind",
+        *[F.when(~is_flow, F.col(c)).alias(c) for c in ("path", "line_no", "reason", "field_count", "line")],
+        *[F.when(is_flow, F.col(c) if isinstance(c, str) else c).alias(name) for name, c in zip(names, flow)],
+    )
+
+
 def unsplit_label_lines(conn_lines: DataFrame) -> DataFrame:
     """Well-formed flow lines whose field 21 does not unpack into exactly three parts."""
     flows = parsed_flows(conn_lines, keep=["path", "line_no"])
@@ -392,5 +415,6 @@ __all__ = [
     "parsed_flows",
     "path_has_segment",
     "read_conn_log",
+    "sorted_lines",
     "unsplit_label_lines",
 ]

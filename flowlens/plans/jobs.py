@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.operators import approx, captures, enrich, facts, graph, learn, quality, reports
-from flowlens.plans import lake, reporting
+from flowlens.plans import daily, lake, reporting
 from flowlens.session import new_run_dir, use_utc
 from flowlens.sources import lookups
 from flowlens.sources.tables import TableFolder, in_day_range
@@ -287,16 +287,13 @@ def duplicate_file_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 # --- lake and daily load -------------------------------------------------------
 
 
-def _build_lake(spark: SparkSession, folder: str, run: str, quarantine: bool = False):
-
-    return lake.clean_captures(
-        spark, Warehouse(spark, folder).conn_lines, f"{run}/lake", f"{run}/quarantine" if quarantine else None
-    )
+def _build_lake(spark: SparkSession, folder: str, run: str) -> lake.StagedLake:
+    return lake.clean_captures(spark, Warehouse(spark, folder).conn_lines, f"{run}/lake")
 
 
 def clean_captures(spark: SparkSession, folder: str) -> DataFrame:
     """Write the cleaned lake from the capture tree and return its rows."""
-    staged = _build_lake(spark, folder, new_run_dir(spark, "clean_captures"), quarantine=True)
+    staged = _build_lake(spark, folder, new_run_dir(spark, "clean_captures"))
     return lake.read_lake(spark, staged.path)
 
 
@@ -332,16 +329,16 @@ def _given_facts(w: Warehouse) -> dict[str, DataFrame]:
 def reconcile_days(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Staged lake counts per day against the folder's fact tables.
 
-    With ``strict`` the report is written next to the lake and the call
+    The report is written next to the lake. With ``strict`` the call then
     raises when any row is not ok.
     """
     w = Warehouse(spark, folder)
     run = new_run_dir(spark, "reconcile_days")
     staged = _build_lake(spark, folder, run)
-    report = lake.reconcile_days(lake.read_lake(spark, staged.path), _given_facts(w))
+    lake.reconcile_days(lake.read_lake(spark, staged.path), _given_facts(w)).write.parquet(f"{run}/reconciliation")
+    report = spark.read.parquet(f"{run}/reconciliation")
     if strict:
-        report.write.parquet(f"{run}/reconciliation")
-        lake.raise_on_failures(spark.read.parquet(f"{run}/reconciliation"), "reconcile_days")
+        lake.raise_on_failures(report, "reconcile_days")
     return report
 
 
@@ -458,6 +455,18 @@ def traffic_report(spark: SparkSession, folder: str, start=None, end=None) -> Da
     return reporting.traffic_report(w.packets, w.located, w.asn, w.codes, start, end, out)
 
 
+def warehouse_from_captures(spark: SparkSession, folder: str, start=None, end=None, home: str | None = None) -> DataFrame:
+    """The whole daily job: captures and lookups to a loaded, reconciled warehouse, then the reports.
+
+    ``home`` keeps the warehouse from one run to the next; without it, a fresh
+    folder is used.
+    """
+    w = Warehouse(spark, folder)
+    lookups_ = {"asn": w.asn, "city_blocks": w.blocks, "city_locations": w.locations}
+    home = home or new_run_dir(spark, "warehouse_from_captures")
+    return daily.warehouse_from_captures(spark, w.conn_lines, lookups_, w.codes, home, start, end)
+
+
 # --- estimates, graph --------------------------------------------------------------
 
 

@@ -1,7 +1,7 @@
 """The cleaned lake and the daily load into the warehouse facts.
 
 ``clean_captures`` turns the raw capture tree into Parquet partitioned by
-``year/month/day``; ``load_day`` and ``backfill`` copy lake days into the
+``year/month/day``, with the lines that are no flows beside it; ``load_day`` and ``backfill`` copy lake days into the
 three fact tables partitioned by ``insert_date`` with dynamic partition
 overwrite, so a rerun replaces exactly the days it loads and leaves every
 other day alone. Each load is reconciled against the staged lake counts
@@ -14,9 +14,9 @@ lake partitions of a lake that the same run created (see
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from flowlens import schemas
 from flowlens.operators import captures, facts
 from flowlens.session import shared_dir
+from flowlens.sources.tables import read_if_written
 
 _KINDS = {"string": T.StringType(), "int": T.IntegerType(), "bigint": T.LongType()}
 
@@ -42,6 +43,16 @@ LAKE_SCHEMA = T.StructType(
 )
 
 
+QUARANTINE_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("field_count", T.IntegerType()),
+        T.StructField("line", T.StringType()),
+    ]
+)
+
 PACKETS_SCHEMA = T.StructType(
     [
         T.StructField(name, T.LongType() if name == "missed_bytes" else T.DateType() if name == "insert_date" else T.StringType())
@@ -71,8 +82,17 @@ class LoadReconciliationError(RuntimeError):
 class StagedLake:
     """A lake folder written by this run; only such a lake may have days expired."""
 
-    path: str
-    quarantine: str | None = None
+    folder: str
+
+    @property
+    def path(self) -> str:
+        """The cleaned flows."""
+        return f"{self.folder}/kind=flows"
+
+    @property
+    def quarantine(self) -> str:
+        """The malformed lines, each with its file, number and reason."""
+        return f"{self.folder}/kind=malformed"
 
 
 # Lake folders written by clean_captures in this process. Expiry deletes
@@ -82,39 +102,40 @@ _WRITTEN_LAKES: set[str] = set()
 
 def read_lake(spark: SparkSession, lake: str) -> DataFrame:
     """The lake's rows with their partition columns; empty when nothing was written yet."""
-    try:
-        df = spark.read.schema(LAKE_SCHEMA).option("basePath", lake).parquet(lake)
-    except AnalysisException:
+    df = read_if_written(spark.read.schema(LAKE_SCHEMA).option("basePath", lake), lake)
+    if df is None:
         return spark.createDataFrame([], LAKE_SCHEMA)
-    return df.select(*[f.name for f in LAKE_SCHEMA.fields])
+    return df.select(*LAKE_SCHEMA.fieldNames())
+
 
+def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
+    """Malformed lines with their file, number and reason; empty when there are none."""
+    df = read_if_written(spark.read.schema(QUARANTINE_SCHEMA), quarantine)
+    if df is None:
+        return spark.createDataFrame([], QUARANTINE_SCHEMA)
+    return df.select(*QUARANTINE_SCHEMA.fieldNames())
 
-def clean_captures(
-    spark: SparkSession,
-    conn_lines: DataFrame,
-    lake: str,
-    quarantine: str | None = None,
-    excluded=schemas.HONEYPOT_CAPTURES,
-) -> StagedLake:
-    """Write the cleaned lake (and the quarantine of malformed lines); rerun-safe.
 
-    The whole lake is replaced, so a rerun never duplicates rows. Rows are
-    rebalanced by day before the write: each day lands in few files, and
+def clean_captures(spark: SparkSession, conn_lines: DataFrame, folder: str, excluded=schemas.HONEYPOT_CAPTURES) -> StagedLake:
+    """Write the cleaned lake and the quarantine of malformed lines; rerun-safe.
+
+    Lines are parsed once and written by one job, so both parts appear
+    together. The whole folder is replaced: a rerun never duplicates rows. Rows
+    are rebalanced by day before the write: each day lands in few files, and
     adaptive execution splits a day that carries far more rows than others.
     """
-    cleaned = captures.clean_flows(conn_lines, excluded)
+    partitions = ["kind", *schemas.LAKE_PARTITIONS]
     (
-        cleaned.hint("rebalance", "year", "month", "day")
+        captures.sorted_lines(conn_lines, excluded)
+        .hint("rebalance", *partitions)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
-        .partitionBy(*schemas.LAKE_PARTITIONS)
-        .parquet(lake)
+        .partitionBy(*partitions)
+        .parquet(folder)
     )
-    if quarantine:
-        kept = captures.exclude_captures(conn_lines, excluded)
-        captures.malformed_lines(kept).write.mode("overwrite").parquet(quarantine)
-    _WRITTEN_LAKES.add(lake)
-    return StagedLake(lake, quarantine)
+    staged = StagedLake(folder)
+    _WRITTEN_LAKES.add(staged.path)
+    return staged
 
 
 def write_lake(df: DataFrame, lake: str, mode: str = "append") -> None:
@@ -177,11 +198,8 @@ def write_fact_days(df: DataFrame, path: str) -> None:
 def read_fact(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
     """A fact table of the warehouse folder; empty when never written."""
     schema = PACKETS_SCHEMA if table == "packets" else ENDPOINT_SCHEMA
-    try:
-        df = spark.read.schema(schema).parquet(f"{warehouse}/{table}")
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-    return df.select(*schema.fieldNames())
+    df = read_if_written(spark.read.schema(schema), f"{warehouse}/{table}")
+    return spark.createDataFrame([], schema) if df is None else df.select(*schema.fieldNames())
 
 
 def fact_day_counts(tables: dict[str, DataFrame]) -> DataFrame:
@@ -295,13 +313,19 @@ def expire_staged_days(spark: SparkSession, staged: StagedLake, fact_frames: dic
         .checkpoint()
     )
     # The expired days are at most one row per calendar day of the lake.
-    expired = [r["day"] for r in per_day.where("expired").select("day").collect()]
+    remove_own_days(spark, staged.path, [r["day"] for r in per_day.where("expired").select("day").collect()])
+    return per_day
+
+
+def remove_own_days(spark: SparkSession, lake: str, days: list[dt.date]) -> None:
+    """Delete the files of some lake days, if this process wrote the lake."""
+    if lake not in _WRITTEN_LAKES:
+        return
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for day in expired:
-        part = jvm.org.apache.hadoop.fs.Path(f"{staged.path}/year={day.year}/month={day.month}/day={day.day}")
+    for day in days:
+        part = jvm.org.apache.hadoop.fs.Path(f"{lake}/year={day.year}/month={day.month}/day={day.day}")
         part.getFileSystem(conf).delete(part, True)
-    return per_day
 
 
 def read_conn_log_files(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,8 @@ Reads are lazy: Spark prunes columns and pushes filters into each scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -19,6 +20,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def read_if_written(reader: DataFrameReader, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None while it has no files.
+
+    Any other trouble in reading is raised: taking a damaged table for a new one
+    would let rows in twice.
+    """
+    try:
+        return reader.parquet(path)
+    except AnalysisException as problem:
+        if problem.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
 class TableFolder:
     """Lazy access to the tables of one folder, by attribute name."""
 

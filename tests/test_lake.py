@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from flowlens.operators import captures
 from flowlens.plans import lake
 from flowlens.sources.tables import read_table
 
@@ -17,19 +18,26 @@ def staged(spark, tmp_path_factory):
     small = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     root = str(tmp_path_factory.mktemp("lake"))
     conn = read_table(spark, small, "conn_lines")
-    return lake.clean_captures(spark, conn, f"{root}/lake", f"{root}/quarantine"), root, conn
+    return lake.clean_captures(spark, conn, f"{root}/lake"), root, conn
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
 def test_rerun_replaces_the_lake(spark, staged):
     s, root, conn = staged
     first = _rows(lake.read_lake(spark, s.path))
-    lake.clean_captures(spark, conn, s.path)
+    lake.clean_captures(spark, conn, s.folder)
     assert _rows(lake.read_lake(spark, s.path)) == first
-    assert spark.read.parquet(s.quarantine).count() > 0
+
+
+def test_lake_and_quarantine_come_from_one_parse(spark, staged):
+    s, _, conn = staged
+    kept = captures.exclude_captures(conn)
+    assert _rows(lake.read_lake(spark, s.path).fillna("")) == _rows(captures.clean_flows(conn).fillna(""))
+    assert _rows(lake.read_quarantine(spark, s.quarantine)) == _rows(captures.malformed_lines(kept))
+    assert lake.read_quarantine(spark, s.quarantine).count() > 0
 
 
 def test_load_day_replaces_only_that_day(spark, staged):
