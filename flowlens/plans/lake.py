@@ -105,7 +105,29 @@ def read_lake(spark: SparkSession, lake: str) -> DataFrame:
     df = read_if_written(spark.read.schema(LAKE_SCHEMA).option("basePath", lake), lake)
     if df is None:
         return spark.createDataFrame([], LAKE_SCHEMA)
-    return df.select(*LAKE_SCHEMA.fieldNames())
+    return live_rows(df, lake).select(*LAKE_SCHEMA.fieldNames())
+
+
+# Days whose batches up to ``covered`` were merged into batch ``-1 - covered``.
+MERGED_SCHEMA = "merged_year int, merged_month int, merged_day int, covered bigint"
+
+
+def live_rows(df: DataFrame, lake: str) -> DataFrame:
+    """Rows of a lake's listing or data that no merged file replaces.
+
+    Lakes written as a whole have no batches, so all their rows are live.
+    """
+    if "batch_id" not in df.columns:
+        return df
+    merged = read_if_written(df.sparkSession.read.schema(MERGED_SCHEMA), f"{lake}/_merged")
+    if merged is None:
+        return df.where(F.col("batch_id") >= 0)
+    days = ["merged_year", "merged_month", "merged_day"]
+    latest = merged.groupBy(*days).agg(F.max("covered").alias("covered"))  # one row for each day
+    same_day = [F.col(p).eqNullSafe(F.col(d)) for p, d in zip(schemas.LAKE_PARTITIONS, days)]
+    covered = F.coalesce("covered", F.lit(-1))
+    joined = df.join(F.broadcast(latest), same_day, "left")
+    return joined.where((F.col("batch_id") > covered) | (F.col("covered").isNotNull() & (F.col("batch_id") == -1 - covered))).drop(*days, "covered")
 
 
 def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:

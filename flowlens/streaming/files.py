@@ -9,6 +9,8 @@ and number, partitioned by micro-batch id:
 
 * a batch only consumes lines that no *earlier* batch recorded, so a rerun
   of the same batch after a failure makes the same choice;
+* one ledger row stands for 64 lines, and the ledger is divided by path, of
+  which a batch reads only the parts that its own paths fall into;
 * every output of batch ``N`` is written with dynamic partition overwrite
   into a ``batch_id=N`` partition, so a rerun replaces rather than appends.
 """
@@ -17,17 +19,19 @@ from __future__ import annotations
 
 import re
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens import schemas
-from flowlens.operators.sizing import broadcast_if_few
+from flowlens.sources.tables import read_if_written
 
 #: Files per micro-batch unless a stream says otherwise. Bounding a batch
 #: bounds the per-batch bookkeeping (ledger, arrival groups) as well.
 DEFAULT_FILES_PER_TRIGGER = 1000
 
+#: Parts that a ledger is divided into, by a hash of the log path.
+LEDGER_PARTS = 32
+
 
 def landed_lines(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of capture lines from Parquet files landing in ``landing``, oldest first."""
@@ -39,11 +43,8 @@ def landed_lines(spark: SparkSession, landing: str, max_files_per_trigger: int |
 
 def read_versioned(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
     """Rows of a ``batch_id``-partitioned table, optionally only batches before ``before``."""
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    if before is not None:
+    df = read_if_written(spark.read, path)
+    if df is not None and before is not None:
         df = df.where(F.col("batch_id") < before)
     return df
 
@@ -75,21 +76,35 @@ def write_version(df: DataFrame, path: str, batch_id: int, partitions: tuple[str
     )
 
 
-def unseen_lines(batch: DataFrame, ledger: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
-    """Lines of ``batch`` that no earlier batch consumed, and their path and number.
+def _in_blocks(lines: DataFrame) -> DataFrame:
+    """``lines`` with the ledger row and the bit there that stand for each."""
+    return lines.withColumns(
+        {
+            "part": F.pmod(F.xxhash64("path"), F.lit(LEDGER_PARTS)).cast("int"),
+            "block": F.shiftright("line_no", 6),
+            "bit": F.expr("shiftleft(1L, CAST(line_no & 63 AS INT))"),
+        }
+    )
+
+
+def unseen_lines(batch: DataFrame, ledger: str, batch_id: int) -> DataFrame:
+    """Lines of ``batch`` that no earlier batch consumed.
 
-    Of the ledger, only the paths that the batch holds are compared. Repeated
-    ``(path, line_no)`` rows inside the batch are kept here; the cleaning step
-    removes them.
+    Repeated ``(path, line_no)`` rows inside the batch are kept here; the
+    cleaning step removes them.
     """
     seen = read_versioned(batch.sparkSession, ledger, batch_id)
-    lines = batch
-    if seen is not None:
-        known = seen.select("path", "line_no").join(broadcast_if_few(batch.select("path").distinct()), "path", "left_semi")
-        lines = batch.join(broadcast_if_few(known), ["path", "line_no"], "left_anti")
-    return lines, lines.select("path", "line_no").distinct()
+    if seen is None:
+        return batch
+    keyed = _in_blocks(batch)
+    parts = [r["part"] for r in keyed.select("part").distinct().collect()]  # at most LEDGER_PARTS
+    known = seen.where(F.col("part").isin(parts)).groupBy("path", "block").agg(F.bit_or("bits").alias("bits"))
+    known = known.join(keyed.select("path").distinct(), "path", "left_semi")
+    fresh = F.coalesce(F.col("bits").bitwiseAND(F.col("bit")), F.lit(0)) == 0
+    return keyed.join(known, ["path", "block"], "left").where(fresh).select(*batch.columns)
 
 
 def record_lines(consumed: DataFrame, ledger: str, batch_id: int) -> None:
     """Record the lines batch ``batch_id`` consumed (idempotent for a rerun)."""
-    write_version(consumed, ledger, batch_id)
+    blocks = _in_blocks(consumed).groupBy("part", "path", "block").agg(F.bit_or("bit").alias("bits"))
+    write_version(blocks.hint("rebalance", "part"), ledger, batch_id, ("part",))

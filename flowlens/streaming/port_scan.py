@@ -65,7 +65,7 @@ def scan_batch(batch: DataFrame, batch_id: int, out: str, ledger: str) -> None:
 
     Only lines with a failed attempt enter the ledger; other lines never count.
     """
-    lines, _ = unseen_lines(batch, ledger, batch_id)
+    lines = unseen_lines(batch, ledger, batch_id)
     attempts = scan_attempts(captures.clean_flows(lines, keep=["path", "line_no"]))
     write_version(window_targets(attempts), out, batch_id)
     record_lines(attempts.select("path", "line_no"), ledger, batch_id)

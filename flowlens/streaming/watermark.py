@@ -8,10 +8,11 @@ counted separately instead of silently dropped, which Spark's built-in
 watermarking would do. A day is emitted (closed) once the watermark passes
 its end.
 
-State is two small versioned tables under the checkpoint folder: the
-running counts per day and the largest event time of each arrival group.
-Batch ``N`` reads the newest version before ``N`` and writes version ``N``,
-so a rerun after a failure recomputes the same result.
+A group may be spread over several micro-batches, and a later group may be
+processed first. So batches only count flows per group and second, and whether
+a flow is late is decided when the counts are read, from all groups known by
+then. Batch ``N`` writes version ``N`` of the counts: a rerun after a failure
+replaces its own rows.
 """
 
 from __future__ import annotations
@@ -22,98 +23,73 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flowlens.functions import epoch_date, parse_bigint
 from flowlens.operators import captures
-from flowlens.operators.sizing import broadcast_if_few
-from flowlens.session import shared_dir
-from flowlens.streaming.files import DEFAULT_FILES_PER_TRIGGER, landed_lines, latest_version, record_lines, unseen_lines, write_version
+from flowlens.streaming.files import DEFAULT_FILES_PER_TRIGGER, landed_lines, read_versioned, record_lines, unseen_lines, write_version
 
 DEFAULT_LATENESS_SECONDS = 48 * 3600
-COUNTS_SCHEMA = "day date, flows bigint, late_flows bigint"
-GROUPS_SCHEMA = "landed_at timestamp, group_max bigint"
+ARRIVALS_SCHEMA = "landed_at timestamp, event bigint, day date, flows bigint"
 
 
-def watermark_batch(
-    batch: DataFrame, batch_id: int, state: str, lateness_seconds: int = DEFAULT_LATENESS_SECONDS
-) -> None:
-    """Fold one micro-batch of landed lines into the per-day counts (rerun-safe).
-
-    The state keeps the largest event time of every arrival group seen so
-    far, so a group whose files are split over several micro-batches still
-    gets the watermark of the groups that landed strictly before it.
-    """
-    spark = batch.sparkSession
-    shared_dir(spark)
-    lines, consumed = unseen_lines(batch, f"{state}/ledger", batch_id)
-    flows = (
-        captures.clean_flows(lines, keep=["landed_at"])
-        .select("landed_at", parse_bigint("timestamp").alias("event"), epoch_date("timestamp").alias("day"))
-        .where(F.col("event").isNotNull() & F.col("day").isNotNull())
-    )
-    prev_groups = latest_version(spark, f"{state}/groups", batch_id)
-    if prev_groups is None:
-        prev_groups = spark.createDataFrame([], GROUPS_SCHEMA)
-    batch_groups = flows.groupBy("landed_at").agg(F.max("event").alias("group_max"))
-    groups = (
-        prev_groups.unionByName(batch_groups)
-        .groupBy("landed_at")
-        .agg(F.max("group_max").alias("group_max"))
-    )
-    # One row per arrival group (per landed file time): the running maximum
-    # over strictly earlier groups is each group's watermark.
-    earlier = Window.orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
-    marks = groups.withColumn("watermark", F.max("group_max").over(earlier) - F.lit(lateness_seconds)).checkpoint()
-    flagged = flows.join(broadcast_if_few(marks.select("landed_at", "watermark")), "landed_at").withColumn(
-        "late", F.coalesce(F.col("event") < F.col("watermark"), F.lit(False))
+def watermark_batch(batch: DataFrame, batch_id: int, state: str) -> None:
+    """Count one micro-batch's flows per arrival group and second (rerun-safe)."""
+    lines = unseen_lines(batch, f"{state}/ledger", batch_id)
+    events = captures.clean_flows(lines, keep=["landed_at"]).select(
+        "landed_at", parse_bigint("timestamp").alias("event"), epoch_date("timestamp").alias("day")
     )
-    batch_counts = flagged.groupBy("day").agg(
-        F.count_if(~F.col("late")).alias("flows"), F.count_if(F.col("late")).alias("late_flows")
-    )
-    prev_counts = latest_version(spark, f"{state}/counts", batch_id)
-    if prev_counts is None:
-        prev_counts = spark.createDataFrame([], COUNTS_SCHEMA)
-    merged = (
-        prev_counts.unionByName(batch_counts)
-        .groupBy("day")
-        .agg(F.sum("flows").cast("bigint").alias("flows"), F.sum("late_flows").cast("bigint").alias("late_flows"))
-    )
-    write_version(merged.coalesce(1), f"{state}/counts", batch_id)
-    write_version(marks.select("landed_at", "group_max").coalesce(1), f"{state}/groups", batch_id)
-    record_lines(consumed, f"{state}/ledger", batch_id)
+    counts = events.where(F.col("day").isNotNull()).groupBy("landed_at", "event", "day").agg(F.count(F.lit(1)).alias("flows"))
+    write_version(counts, f"{state}/arrivals", batch_id)
+    record_lines(lines, f"{state}/ledger", batch_id)
 
 
 def stream_daily_flows_with_watermark(
     spark: SparkSession,
     landing: str,
     state: str,
-    lateness_seconds: int = DEFAULT_LATENESS_SECONDS,
     max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the stream that keeps per-day flow and late-flow counts under ``state``."""
+    """Start the stream that counts arriving flows under ``state``."""
     writer = (
         landed_lines(spark, landing, max_files_per_trigger)
-        .writeStream.foreachBatch(lambda df, bid: watermark_batch(df, bid, state, lateness_seconds))
+        .writeStream.foreachBatch(lambda df, bid: watermark_batch(df, bid, state))
         .option("checkpointLocation", f"{state}/source")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def daily_counts(spark: SparkSession, state: str) -> DataFrame:
+def _arrivals(spark: SparkSession, state: str) -> DataFrame:
+    counts = read_versioned(spark, f"{state}/arrivals")
+    return spark.createDataFrame([], ARRIVALS_SCHEMA) if counts is None else counts.drop("batch_id")
+
+
+def group_watermarks(arrivals: DataFrame, lateness_seconds: int = DEFAULT_LATENESS_SECONDS) -> DataFrame:
+    """``landed_at, watermark``: NULL for the first group.
+
+    The running maximum is taken within each landing day, and over whole days
+    before it, so no task sees all groups.
+    """
+    groups = arrivals.groupBy("landed_at").agg(F.max("event").alias("latest")).withColumn("landing_day", F.to_date("landed_at"))
+    so_far = Window.rowsBetween(Window.unboundedPreceding, -1)
+    before = groups.groupBy("landing_day").agg(F.max("latest").alias("latest")).select(
+        "landing_day", F.max("latest").over(so_far.orderBy("landing_day")).alias("earlier_days")
+    )
+    same_day = F.max("latest").over(so_far.partitionBy("landing_day").orderBy("landed_at"))
+    marked = groups.withColumn("same_day", same_day).join(before, "landing_day")
+    return marked.select("landed_at", (F.greatest("same_day", "earlier_days") - lateness_seconds).alias("watermark"))
+
+
+def daily_counts(spark: SparkSession, state: str, lateness_seconds: int = DEFAULT_LATENESS_SECONDS) -> DataFrame:
     """Current per-day counts: ``day, flows, late_flows``."""
-    counts = latest_version(spark, f"{state}/counts", 2**62)
-    if counts is None:
-        return spark.createDataFrame([], COUNTS_SCHEMA)
-    return counts.select("day", "flows", "late_flows").orderBy("day")
+    arrivals = _arrivals(spark, state)
+    late = F.coalesce(F.col("event") < F.col("watermark"), F.lit(False))
+    counted = arrivals.join(group_watermarks(arrivals, lateness_seconds), "landed_at").groupBy("day").agg(
+        F.sum(F.when(late, 0).otherwise(F.col("flows"))).alias("flows"), F.sum(F.when(late, F.col("flows")).otherwise(0)).alias("late_flows")
+    )
+    return counted.orderBy("day")
 
 
 def closed_days(spark: SparkSession, state: str, lateness_seconds: int = DEFAULT_LATENESS_SECONDS) -> DataFrame:
     """Days the watermark has passed: their counts are final."""
-    groups = latest_version(spark, f"{state}/groups", 2**62)
-    if groups is None:
-        return spark.createDataFrame([], COUNTS_SCHEMA)
-    max_event = groups.agg(F.max("group_max")).first()[0]
-    if max_event is None:
-        return spark.createDataFrame([], COUNTS_SCHEMA)
-    watermark = max_event - lateness_seconds
-    day_end = F.unix_date(F.col("day")).cast("bigint") * 86400 + 86400
-    return daily_counts(spark, state).where(day_end <= F.lit(watermark))
+    newest = _arrivals(spark, state).agg(F.max("event").alias("newest"))
+    day_end = (F.unix_date("day").cast("bigint") + 1) * 86400
+    return daily_counts(spark, state, lateness_seconds).join(F.broadcast(newest), day_end <= F.col("newest") - lateness_seconds).drop("newest")
