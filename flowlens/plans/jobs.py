@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.operators import approx, captures, enrich, facts, graph, learn, quality, reports
-from flowlens.plans import daily, lake, reporting
+from flowlens.operators import approx, captures, devices, enrich, facts, graph, learn, quality, reports, servers, spread
+from flowlens.plans import daily, host_sketches, lake, reporting
 from flowlens.session import new_run_dir, use_utc
 from flowlens.sources import lookups
 from flowlens.sources.tables import TableFolder, in_day_range
@@ -492,6 +492,45 @@ def host_contact_components(spark: SparkSession, folder: str) -> DataFrame:
     return graph.host_contact_components(w.originate, w.response)
 
 
+def hosts_in_day_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct responder hosts of the 7 and 30 days that end with each load day."""
+    path = f"{new_run_dir(spark, 'hosts_in_day_range')}/sketches"
+    host_sketches.store_sketches(Warehouse(spark, folder).response, path)
+    sketches = host_sketches.read_sketches(spark, path)
+    return host_sketches.hosts_in_ranges(sketches, host_sketches.trailing_ranges(sketches))
+
+
+# --- devices and servers -----------------------------------------------------------
+
+
+def beaconing_connections(spark: SparkSession, folder: str) -> DataFrame:
+    """How regularly each device calls the same server."""
+    return devices.beaconing_connections(Warehouse(spark, folder).conn_lines)
+
+
+def device_infection_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """In which order each device's malicious behaviours first appeared."""
+    return devices.device_infection_timeline(Warehouse(spark, folder).conn_lines)
+
+
+def device_activity_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each device's sessions of activity separated by half an hour of silence."""
+    return devices.device_activity_sessions(Warehouse(spark, folder).conn_lines)
+
+
+def command_server_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """Every command-and-control server with its callers, ports, places and owners."""
+    w = Warehouse(spark, folder)
+    return servers.command_server_directory(w.packets, w.originate, w.response, w.located, w.asn)
+
+
+def infection_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """How an infection could have spread from the first infected device."""
+    w = Warehouse(spark, folder)
+    flows = enrich.assemble_flows(w.packets, w.originate, w.response, ["timestamp", "uid", "label", "insert_date"], ["host"])
+    return spread.infection_spread(flows)
+
+
 # --- learning ----------------------------------------------------------------------
 
 

@@ -132,6 +132,23 @@ def test_capture_tree_files_round_trip(spark, scratch):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+def test_only_newlines_end_lines_and_names_come_back_as_written(spark, scratch):
+    import os
+
+    files = {
+        "M/a b+20%20é#.log": b"x\r\n\n#y\n  \"q\t ",
+        "M/deep/er/than/usual.txt": "zwei\u2028 ein\u0085\x0b\x0c\n".encode(),
+        "M/empty.log": b"",
+    }
+    for name, content in files.items():
+        os.makedirs(os.path.join(scratch, os.path.dirname(name)), exist_ok=True)
+        with open(os.path.join(scratch, name), "wb") as file:
+            file.write(content)
+    got = sorted((r["path"], r["line_no"], r["line"]) for r in read_capture_tree(spark, scratch).collect())
+    odd = "M/a b+20%20é#.log"
+    assert got == [(odd, 1, "x\r"), (odd, 2, ""), (odd, 3, "#y"), (odd, 4, '  "q\t '), ("M/deep/er/than/usual.txt", 1, "zwei\u2028 ein\u0085\x0b\x0c")]
+
+
 def test_log_files_parse_like_the_line_table(spark, scratch):
     import os
 
