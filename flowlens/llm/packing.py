@@ -16,7 +16,8 @@ their sequence by a join. NULL and empty texts still hold the end id.
 from __future__ import annotations
 
 import os
-import re
+import sys
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlens.llm.storage import without
+from flowlens.llm.token_alignment import byte_letters
 from flowlens.staging import staged
 
 CAPACITY = 2048
@@ -36,8 +38,10 @@ GAP = 0.001
 REFRESH = 50
 #: Pieces of one class ranked in one task, about.
 RANKED = 100_000
-#: Token ids of known words that a task keeps.
-CACHED = 300_000
+#: Bytes that a task's known words and their token ids may take, and the longest word kept.
+CACHE_BYTES, LONGEST_KEPT = 128 << 20, 64
+#: Bytes that Python needs for a kept word beside its letters and ids.
+ENTRY_BYTES = 200
 #: Bytes of token ids handed over at once.
 BATCH_BYTES = 8 << 20
 
@@ -52,26 +56,37 @@ class WordIds(dict[str, bytes]):
     ids of its words in a row. Ids are unsigned little-endian 32-bit numbers.
     """
 
-    PLAIN = re.compile(r"([A-Za-z]+)([.,]?)")
-
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        letter_of = {byte: letter for letter, byte in byte_letters().items()}
+        self.letters = str.maketrans({chr(byte): letter for byte, letter in letter_of.items()})
+        self.held = 0
 
     def __missing__(self, word: str) -> bytes:
-        plain = self.PLAIN.fullmatch(word)
-        if plain and word != plain[1].lower():
-            ids = self[plain[1].lower()] + (self[plain[2]] if plain[2] else b"")
-        elif plain:  # needs neither normalising nor splitting
-            ids = np.array([t.id for t in self.tokenizer.model.tokenize(word)], dtype="<u4").tobytes()
-        else:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        if len(self) >= CACHED:
-            self.clear()
-        self[word] = ids
+        mark = word[-1:] if word.endswith((".", ",")) else ""
+        letters = word[: len(word) - len(mark)]
+        plain = letters.lower() if letters.isascii() else self.tokenizer.normalizer.normalize_str(letters)
+        if not (letters.isalpha() and plain.isalpha()):
+            ids = self._packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        elif mark or plain != word:
+            ids = self[plain] + (self[mark] if mark else b"")
+        else:  # needs neither normalising nor splitting
+            shown = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
+            ids = self._packed([t.id for t in self.tokenizer.model.tokenize(shown)])
+        if len(word) <= LONGEST_KEPT:
+            self.held += 4 * len(word) + len(ids) + ENTRY_BYTES
+            if self.held > CACHE_BYTES:
+                self.clear()
+                self.held = 0
+            self[word] = ids
         return ids
 
+    @staticmethod
+    def _packed(ids: list[int]) -> bytes:
+        return array("I", ids).tobytes() if sys.byteorder == "little" else np.array(ids, dtype="<u4").tobytes()
+
     def of(self, text: str) -> bytes:
         """The ids of a whole text."""
         return b"".join([self[word] for word in text.replace("\n", " ").split(" ")])

@@ -41,7 +41,7 @@ BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 # Tokenizers
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The letter that stands for each byte in byte-level vocabularies."""
     shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 255 and b != 173]
     hidden = [b for b in range(256) if b not in shown]
@@ -56,7 +56,7 @@ class ByteTokens:
 
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
-        letters, special = _byte_letters(), {t["id"] for t in spec["added_tokens"]}
+        letters, special = byte_letters(), {t["id"] for t in spec["added_tokens"]}
         ranks = {bytes(map(letters.__getitem__, t)): i for t, i in spec["model"]["vocab"].items() if i not in special}
         self.size = 1 + max([*ranks.values(), *special])
         self.bytes_of = [b""] * self.size

@@ -86,7 +86,7 @@ def test_alignment_matches_overlapping_bytes(spark, folder):
     home = os.environ["TOKENIZER_DIR"]
     a_side = Tokenizer.from_file(os.path.join(home, "byte_bpe_50k.json"))
     a_side.encode_special_tokens = True
-    letters = token_alignment._byte_letters()
+    letters = token_alignment.byte_letters()
     b_side = SentencePieceProcessor(model_file=os.path.join(home, "piece_bpe_32k.model"))
 
     def piece(i: int) -> bytes:
