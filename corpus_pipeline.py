@@ -2,7 +2,8 @@
 
 Every stage takes all documents that the one before it kept. Stages but the
 last return the columns of the documents; each result is written before the
-next stage reads it.
+next stage reads it. Documents travel whole, as one column, past what a stage
+measures, so columns of any name come back as they were.
 """
 
 from __future__ import annotations
@@ -14,23 +15,27 @@ from flowlens.llm import jaccard_join, mixing, packing, quality_rules, queries,
 from flowlens.staging import staged
 
 
+def _whole(docs: DataFrame) -> DataFrame:
+    return docs.select(F.struct("*").alias("_document"))
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the current quality policy."""
-    return quality_rules.ledger(docs).where(quality_rules.passes(2)).select(docs.columns)
+    return quality_rules.ledger(_whole(docs), "_document.text").where(quality_rules.passes(2)).select("_document.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are more likely clean than toxic."""
-    scored = toxicity.score(docs, queries.toxicity_model(spark, folder))
-    return scored.where(F.col("toxicity") < 0.5).select(docs.columns)
+    scored = toxicity.score(_whole(docs), queries.toxicity_model(spark, folder), "_document.text")
+    return scored.where(F.col("toxicity") < 0.5).select("_document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    groups = jaccard_join.near_duplicates(docs)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_first"))
-    kept = docs.join(first, F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi")
-    return kept.dropDuplicates(["doc_id", "text"])
+    """One document of each group of near duplicates, chosen by a hash of id and text."""
+    rows = _whole(docs).withColumn("_row", F.xxhash64("_document.doc_id", "_document.text"))
+    groups = jaccard_join.near_duplicates(rows, "_row", "_document.text")
+    first = groups.where(F.col("_row") == F.col("component_id")).select("_row")
+    return rows.join(first, "_row", "left_semi").select("_document.*").dropDuplicates(["doc_id", "text"])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

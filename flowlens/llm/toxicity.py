@@ -88,7 +88,8 @@ def segments(hits: list[tuple[int, float]], penalty: float) -> list[tuple[int, i
     ``penalty``. Each hit opens a segment that absorbs earlier ones as long as
     that raises both its start and its end, so the work is linear in the hits.
     """
-    found: list[tuple[int, int, float, float]] = []  # first, last, total before, total after
+    # First, last, total before, total after, and the nearest earlier segment with a lower total before.
+    found: list[tuple[int, int, float, float, int]] = []
     total, at = 0.0, 0
     for place, score in hits:
         total -= penalty * (place - at)
@@ -99,13 +100,16 @@ def segments(hits: list[tuple[int, float]], penalty: float) -> list[tuple[int, i
             # The nearest earlier segment that starts from a lower total.
             k = len(found) - 1
             while k >= 0 and found[k][2] >= before:
-                k -= 1
+                k = found[k][4]
             if k < 0 or found[k][3] >= total:
                 break
             first, before = found[k][0], found[k][2]
             del found[k:]
-        found.append((first, place, before, total))
-    return [(first, last, after - before) for first, last, before, after in found]
+        k = len(found) - 1
+        while k >= 0 and found[k][2] >= before:
+            k = found[k][4]
+        found.append((first, place, before, total, k))
+    return [(first, last, after - before) for first, last, before, after, _ in found]
 
 
 def _passages(text: str | None, model: Model) -> list[tuple[int, int, float]]:
@@ -163,8 +167,9 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     chosen = known.where(F.pmod(F.xxhash64("_key"), F.lit(1_000_000)) < share * 1_000_000)
     # About 2 * FIT_TEXTS keys at most, so they can go to every executor.
     texts = staged(
-        docs.join(F.broadcast(chosen), F.col(key) == F.col("_key"))
-        .select(F.col(text).alias("text"), "toxic").distinct(),
+        docs.select(F.col(key).alias("_doc"), F.col(text).alias("text"))
+        .join(F.broadcast(chosen), F.col("_doc") == F.col("_key"))
+        .select("text", "toxic").distinct(),
         "labelled-texts",
     )
 
