@@ -4,8 +4,6 @@ from flowlens.functions.columns import (
     block_network_id,
     cidr_block_size,
     cidr_prefix_length,
-    date_parts,
-    day_bounds,
     day_label,
     epoch_date,
     epoch_seconds,
@@ -15,7 +13,6 @@ from flowlens.functions.columns import (
     is_integer_text,
     mask_ipv4,
     parse_bigint,
-    parse_day,
     parse_decimal,
     parse_int,
     split_item,
@@ -25,8 +22,6 @@ __all__ = [
     "block_network_id",
     "cidr_block_size",
     "cidr_prefix_length",
-    "date_parts",
-    "day_bounds",
     "day_label",
     "epoch_date",
     "epoch_seconds",
@@ -36,7 +31,6 @@ __all__ = [
     "is_integer_text",
     "mask_ipv4",
     "parse_bigint",
-    "parse_day",
     "parse_decimal",
     "parse_int",
     "split_item",

@@ -75,17 +75,6 @@ def epoch_timestamp(seconds_text: Column | str) -> Column:
     )
 
 
-def date_parts(date: Column | str) -> list[Column]:
-    """Integer year, month and day of month of a date."""
-    d = _col(date)
-    return [F.year(d), F.month(d), F.dayofmonth(d)]
-
-
-def parse_day(text: Column | str) -> Column:
-    """``yyyy-MM-dd`` text to a date; NULL when it does not parse."""
-    return F.to_date(F.try_to_timestamp(_col(text), F.lit("yyyy-MM-dd")))
-
-
 def host_network_id(host: Column | str) -> Column:
     """First three dot-separated parts of a host joined by ``.``.
 
@@ -117,12 +106,6 @@ def day_label(date: Column | str) -> Column:
     return F.concat_ws("_", F.year(d), F.month(d), F.dayofmonth(d))
 
 
-def day_bounds(date: Column | str) -> Column:
-    """Struct of a day's label and its half-open range ``[start, end)``."""
-    d = _col(date)
-    return F.struct(day_label(d).alias("day_label"), d.alias("day_start"), F.date_add(d, 1).alias("day_end"))
-
-
 def ipv4_to_long(host: Column | str) -> Column:
     """An IPv4 address as a number; NULL unless four decimal octets 0-255."""
     h = _col(host)

@@ -92,14 +92,6 @@ def filter_label(df: DataFrame, value: str = "Attack") -> DataFrame:
     return df.where(F.col("detailed_label") == F.lit(value))
 
 
-def union_captures(*frames: DataFrame) -> DataFrame:
-    """Stack frames of the same columns by name, repeats kept."""
-    result = frames[0]
-    for frame in frames[1:]:
-        result = result.unionByName(frame)
-    return result
-
-
 __all__ = [
     "endpoint_facts",
     "fact_tables",
@@ -109,7 +101,6 @@ __all__ = [
     "packets",
     "response_packets",
     "stamp_insert_date",
-    "union_captures",
 ]
 
 PACKETS_COLUMNS = schemas.PACKETS_COLUMNS

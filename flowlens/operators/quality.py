@@ -312,8 +312,3 @@ def review_warehouse_quality(alignment: DataFrame, parity: DataFrame, probe: Dat
         F.when(F.col("ok"), F.lit(0)).otherwise(F.lit(1)).cast("bigint").alias("failures"),
     )
     return _union([a, p, j])
-
-
-def list_partitions(table: DataFrame, name: str = "table") -> DataFrame:
-    """One table's loaded days in date order, with label, bounds and position."""
-    return list_loaded_days({name: table})

@@ -46,8 +46,6 @@ CONN_LINES = T.StructType(
 # Honeypot captures hold mostly benign traffic and are left out of the lake.
 HONEYPOT_CAPTURES = ("Honeypot-Capture-4-1", "Honeypot-Capture-5-1", "Honeypot-Capture-7-1")
 
-# Columns of the cleaned lake, without the year/month/day partition columns.
-LAKE_COLUMNS = [name for name, _ in CONN_LOG_COLUMNS] + ["label", "detailed_label", "timestamp"]
 LAKE_PARTITIONS = ["year", "month", "day"]
 
 PACKETS_COLUMNS = [
@@ -67,8 +65,6 @@ PACKETS_COLUMNS = [
     "insert_date",
 ]
 
-ENDPOINT_COLUMNS = ["uid", "host", "port", "bytes", "local", "packets", "ip_bytes", "insert_date"]
-
 FACT_TABLES = ("packets", "originate_packets", "response_packets")
 DIMENSION_TABLES = ("asn", "city_blocks", "city_locations")
 
@@ -118,9 +114,3 @@ CITY_LOCATIONS = T.StructType(
 COUNTRY_CODES = T.StructType(
     [T.StructField("iso2", T.StringType()), T.StructField("iso3", T.StringType())]
 )
-
-
-def conn_log_schema() -> T.StructType:
-    """Schema of the 21 typed log columns."""
-    kinds = {"string": T.StringType(), "int": T.IntegerType(), "bigint": T.LongType()}
-    return T.StructType([T.StructField(name, kinds[kind]) for name, kind in CONN_LOG_COLUMNS])
