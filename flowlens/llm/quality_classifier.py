@@ -4,41 +4,48 @@ The text view counts letters and words, and measures how much a text repeats its
 words, passages and lines: junk often repeats ordinary prose. The metadata view
 sees language, source and length.
 
-Each view has a classifier of its own. In every round, each labels the unlabelled
-documents that it is sure of, and the other one learns from those labels too.
-Pseudo-labels make a view overconfident, so a last classifier over both views'
-log-odds, fitted to true labels alone, calibrates and combines them.
-
-Fitting uses about ``FIT_DOCS`` documents of each label and as many unlabelled ones
-at most, weighted by their true shares; every document is scored. NULL values count as empty ones. A document that
-is labelled several times takes its best label; without labels of both kinds
-every document scores one half.
+Each view has a naive Bayes classifier of its own, which learns from sums over
+all documents in one pass. In every round, each labels the unlabelled documents
+that it is sure of, and the other one learns from those labels too. Together,
+the pseudo-labels of a kind weigh no more than its true labels, however many
+documents there are.
+
+Pseudo-labels make a view overconfident. A part of the true labels is therefore
+kept from both views, and a last classifier over the views' log-odds, fitted to
+that part, calibrates and combines them.
+
+NULL values count as empty ones. A document that is labelled several times takes
+its best label. Unless both the views' part of the labels and the part kept back
+hold both kinds, all labels serve for both; without labels of both kinds every
+document scores one half.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, NaiveBayes
 from pyspark.ml.feature import FeatureHasher, HashingTF, Normalizer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.staging import staged
 
-FIT_DOCS = 10_000
 ROUNDS = 2
 SURE = 0.95
+#: One in so many labelled documents is kept from the views, to calibrate them.
+KEPT_BACK = 4
 REPEATED = ("words", "passages", "lines")
 VIEWS = {"content": "metadata", "metadata": "content"}
 
 
 def _repeated(items: Column) -> Column:
-    """The share of array elements that an equal one precedes."""
-    return (F.size(items) - F.size(F.array_distinct(items))) / F.greatest(F.size(items), F.lit(1))
+    """Which tenth the share of array elements that an equal one precedes lies in."""
+    return F.ceil(10 * (F.size(items) - F.size(F.array_distinct(items))) / F.greatest(F.size(items), F.lit(1))).cast("string")
 
 
 def _views(docs: DataFrame) -> DataFrame:
+    """``doc_id`` with the features of both views; all are counts or shares."""
     text = F.coalesce("text", F.lit(""))
     split = docs.select(
         "doc_id",
@@ -47,7 +54,7 @@ def _views(docs: DataFrame) -> DataFrame:
         F.split(text, r"\n\s*").alias("lines"),
         F.coalesce("lang", F.lit("")).alias("lang"),
         F.coalesce("source", F.lit("")).alias("source"),
-        F.log1p(F.char_length(text)).alias("size"),
+        F.round(2 * F.log1p(F.char_length(text))).cast("string").alias("size"),
     )
     passages = F.transform("words", lambda word, i: F.xxhash64(word, F.get("words", i + 1), F.get("words", i + 2)))
     filled = split.withColumn("passages", passages).withColumns({f"repeated_{part}": _repeated(F.col(part)) for part in REPEATED})
@@ -56,59 +63,83 @@ def _views(docs: DataFrame) -> DataFrame:
         Normalizer(inputCol="letter_counts", outputCol="letter_shares"),
         HashingTF(inputCol="words", outputCol="word_counts", numFeatures=16384),
         Normalizer(inputCol="word_counts", outputCol="word_shares"),
-        VectorAssembler(inputCols=["letter_shares", "word_shares", *(f"repeated_{part}" for part in REPEATED)], outputCol="content"),
+        FeatureHasher(inputCols=[f"repeated_{part}" for part in REPEATED], outputCol="repetition", numFeatures=1024),
+        VectorAssembler(inputCols=["letter_shares", "word_shares", "repetition"], outputCol="content"),
         FeatureHasher(inputCols=["lang", "source", "size"], outputCol="metadata", numFeatures=1024),
     ]
     return Pipeline(stages=stages).fit(filled).transform(filled).select("doc_id", "content", "metadata")
 
 
 def _fit_view(rows: DataFrame, view: str):
-    learner = LogisticRegression(
-        featuresCol=view, weightCol="weight", regParam=1e-4,
-        probabilityCol=f"p_{view}", rawPredictionCol=f"odds_{view}", predictionCol=f"y_{view}",
+    learner = NaiveBayes(
+        featuresCol=view, weightCol="weight", smoothing=0.1,
+        probabilityCol=f"p_{view}", rawPredictionCol=f"raw_{view}", predictionCol=f"y_{view}",
     )
     return learner.fit(rows.where("label IS NOT NULL"))
 
 
-def fitting_sample(docs: DataFrame, labels: DataFrame, size: int = FIT_DOCS) -> DataFrame:
-    """About ``size`` documents at most of each ``label``, and of those without.
+def _guess(view: str) -> Column:
+    """The label that a view's classifier is sure of; else NULL."""
+    good = vector_to_array(f"p_{view}")[1]
+    return F.when(good >= SURE, 1.0).when(good <= 1 - SURE, 0.0)
 
-    ``weight`` is the number of documents that each one stands for.
+
+def _taught(pool: DataFrame, models: dict) -> dict[str, DataFrame]:
+    """For each view, ``pool`` with true labels and those that the other view is sure of."""
+    judged = PipelineModel(list(models.values())).transform(pool)
+    guesses = {view: F.when(F.col("label").isNull(), _guess(view)) for view in VIEWS}
+    judged = judged.select("label", *VIEWS, *(guess.alias(f"guess_{view}") for view, guess in guesses.items()))
+    kinds = (0.0, 1.0)
+    counts = judged.agg(*(F.count_if(F.col(c) == kind).alias(f"{c}_{kind:.0f}") for c in ("label", *(f"guess_{v}" for v in VIEWS)) for kind in kinds)).first()
+    taught = {}
+    for view, other in VIEWS.items():
+        guess, weight = F.col(f"guess_{other}"), F.lit(1.0)
+        for kind in kinds:
+            share = counts[f"label_{kind:.0f}"] / max(counts[f"guess_{other}_{kind:.0f}"], 1)
+            weight = F.when(guess == kind, min(1.0, share)).otherwise(weight)
+        taught[view] = judged.select(view, weight.alias("weight"), F.coalesce("label", guess).alias("label"))
+    return taught
+
+
+def _with_odds(rows: DataFrame) -> DataFrame:
+    """What each classifier makes of a document, as log-odds."""
+    raw = {view: vector_to_array(f"raw_{view}") for view in VIEWS}
+    return rows.withColumn("odds", array_to_vector(F.array(*(part[1] - part[0] for part in raw.values()))))
+
+
+def _both_kinds(labels: DataFrame) -> bool:
+    return labels.select("quality").distinct().count() == 2
+
+
+def fit(views: DataFrame, labels: DataFrame) -> tuple[PipelineModel, LogisticRegressionModel] | None:
+    """Both views' classifiers and the one that combines them, learned from all rows of ``views``.
+
+    None unless ``labels`` has both kinds of ``quality``, 0 and 1.
     """
-    known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.max("quality").cast("double").alias("label"))
-    ids = docs.select("doc_id").join(known, "doc_id", "left")
-    weight = F.lit(1.0)
-    for kind in ids.groupBy("label").count().collect():
-        weight = F.when(F.col("label").eqNullSafe(F.lit(kind["label"])), max(1.0, kind["count"] / size)).otherwise(weight)
-    steps = 1 << 40
-    return ids.withColumn("weight", weight).where(F.pmod(F.xxhash64("doc_id"), F.lit(steps)) * F.col("weight") < steps).distinct()
-
-
-def fit(docs: DataFrame, labels: DataFrame) -> PipelineModel | None:
-    """The calibrated pair of views; None unless ``labels`` has both kinds of ``quality``, 0 and 1."""
-    sample = staged(fitting_sample(docs, labels), "fitting-sample")
-    if sample.where("label IS NOT NULL").select("label").distinct().count() < 2:
+    known = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("quality").cast("double").alias("quality"))
+    known = staged(known.join(views.select("doc_id").distinct(), "doc_id"), "quality-labels")
+    if not _both_kinds(known):
         return None
-    # The sample's size is bounded, whatever the number of documents.
-    chosen = docs.join(F.broadcast(sample.select("doc_id")), "doc_id", "left_semi")
-    pool = staged(_views(chosen).join(F.broadcast(sample), "doc_id"), "co-training")
-    taught = dict.fromkeys(VIEWS, pool)
-    for _ in range(ROUNDS):
-        models = {view: _fit_view(rows, view) for view, rows in taught.items()}
-        for view, other in VIEWS.items():
-            sure = vector_to_array(f"p_{other}")[1]
-            guess = F.when(sure >= SURE, 1.0).when(sure <= 1 - SURE, 0.0)
-            taught[view] = models[other].transform(pool).select("doc_id", "weight", *VIEWS, F.coalesce("label", guess).alias("label"))
-    views = [_fit_view(rows, view) for view, rows in taught.items()]
-    both = VectorAssembler(inputCols=[f"odds_{view}" for view in VIEWS], outputCol="odds")
-    judged = PipelineModel([*views, both]).transform(pool).where("label IN (0, 1)")
-    combined = LogisticRegression(featuresCol="odds", weightCol="weight", regParam=1e-3).fit(judged)
-    return PipelineModel([*views, both, combined])
+    back = F.pmod(F.xxhash64("doc_id"), F.lit(KEPT_BACK)) == 0
+    apart = _both_kinds(known.where(back)) and _both_kinds(known.where(~back))
+    rows = views.join(known, "doc_id", "left")
+    pool = (rows.where(F.col("quality").isNull() | ~back) if apart else rows).withColumnRenamed("quality", "label")
+    taught = dict.fromkeys(VIEWS, pool.withColumn("weight", F.lit(1.0)))
+    for step in range(ROUNDS + 1):
+        models = {view: _fit_view(rows_of_view, view) for view, rows_of_view in taught.items()}
+        if step < ROUNDS:
+            taught = _taught(pool, models)
+    both = PipelineModel(list(models.values()))
+    judged = rows.where(F.col("quality").isNotNull() & (back if apart else F.lit(True)))
+    judged = staged(_with_odds(both.transform(judged)).select("odds", "quality"), "calibration")
+    return both, LogisticRegression(featuresCol="odds", labelCol="quality", regParam=1e-3).fit(judged)
 
 
 def score(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id`` and ``quality`` from 0 to 1; ``labels`` has ``quality`` 0 or 1."""
-    model = fit(docs, labels)
-    if model is None:
-        return docs.select("doc_id", F.lit(0.5).alias("quality"))
-    return model.transform(_views(docs)).select("doc_id", vector_to_array("probability")[1].alias("quality"))
+    views = staged(_views(docs), "quality-views")
+    models = fit(views, labels)
+    if models is None:
+        return views.select("doc_id", F.lit(0.5).alias("quality"))
+    both, combined = models
+    return combined.transform(_with_odds(both.transform(views))).select("doc_id", vector_to_array("probability")[1].alias("quality"))

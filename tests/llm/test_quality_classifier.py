@@ -46,14 +46,6 @@ def test_without_both_kinds_of_label_nothing_is_decided(docs, labels):
     assert quality_classifier.score(docs.limit(0), labels).count() == 0
 
 
-def test_rare_labels_all_enter_the_sample(spark):
-    many = spark.range(50_000).withColumnRenamed("id", "doc_id")
-    few = spark.range(0, 50_000, 1000).select(F.col("id").alias("doc_id"), F.lit(1).alias("quality"))
-    sample = quality_classifier.fitting_sample(many, few, 100)
-    assert sample.where("label = 1").count() == 50
-    assert 50 <= sample.where("label IS NULL").count() <= 200
-
-
 def test_repeated_prose_is_not_good_prose(spark):
     """Made-up texts of words with equal letters; the bad ones say few words again and again."""
     draw = random.Random(5)
@@ -65,10 +57,27 @@ def test_repeated_prose_is_not_good_prose(spark):
     assert sum((r["quality"] >= 0.5) == (r["doc_id"] % 2 == 1) for r in found) >= 95
 
 
-def test_both_kinds_enter_the_sample_when_one_is_rare(spark):
-    many = spark.range(50_000).withColumnRenamed("id", "doc_id")
-    labels = many.withColumn("quality", F.when(F.col("doc_id") % 10_000 == 0, 0).otherwise(1))
-    sample = quality_classifier.fitting_sample(many, labels, 100)
-    rows = {r["label"]: (r["n"], r["stands_for"]) for r in sample.groupBy("label").agg(F.count("*").alias("n"), F.sum("weight").alias("stands_for")).collect()}
-    assert rows[0.0] == (5, 5)
-    assert 50 <= rows[1.0][0] <= 200 and 25_000 <= rows[1.0][1] <= 100_000
+def test_rare_labels_count(spark):
+    """Made-up texts; four of 20,000 have a label of the rarer kind."""
+    docs = spark.range(20_000).select(
+        F.col("id").alias("doc_id"),
+        F.when(F.col("id") % 50 == 0, F.lit("#### $$$$ ||||")).otherwise(F.concat(F.lit("an even tone "), "id")).alias("text"),
+        F.lit("en").alias("lang"),
+        F.lit("web").alias("source"),
+    )
+    labels = docs.where("doc_id % 5000 = 0 OR doc_id % 50 = 1").select("doc_id", (F.col("doc_id") % 50).cast("int").alias("quality"))
+    found = quality_classifier.score(docs, labels)
+    assert found.where("(quality < 0.5) != (doc_id % 50 = 0)").count() <= 200
+
+
+def test_pseudo_labels_weigh_no_more_than_true_ones(docs, labels):
+    views = quality_classifier._views(docs)
+    known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.max("quality").cast("double").alias("label"))
+    pool = views.join(known.where("doc_id < 40"), "doc_id", "left")
+    rows = pool.withColumn("weight", F.lit(1.0))
+    models = {view: quality_classifier._fit_view(rows, view) for view in quality_classifier.VIEWS}
+    true = {r["label"]: r["count"] for r in pool.where("label IS NOT NULL").groupBy("label").count().collect()}
+    for taught in quality_classifier._taught(pool, models).values():
+        sums = taught.where("label IS NOT NULL").groupBy("label").agg(F.sum("weight").alias("weight"), F.count("*").alias("n")).collect()
+        assert all(r["weight"] <= 2 * true[r["label"]] + 1e-6 for r in sums)
+        assert sum(r["n"] for r in sums) > sum(true.values())
