@@ -44,11 +44,16 @@ def _repeated(items: Column) -> Column:
     return F.ceil(10 * (F.size(items) - F.size(F.array_distinct(items))) / F.greatest(F.size(items), F.lit(1))).cast("string")
 
 
-def _views(docs: DataFrame) -> DataFrame:
-    """``doc_id`` with the features of both views; all are counts or shares."""
+def labelled_views(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id``, the features of both views, all counts or shares, and ``quality`` where it is known.
+
+    Labels are joined to the texts, so that no later pass moves features about.
+    """
+    sound = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.max("quality").cast("double").alias("quality"))
     text = F.coalesce("text", F.lit(""))
-    split = docs.select(
+    split = docs.select("doc_id", "text", "lang", "source").join(sound, "doc_id", "left").select(
         "doc_id",
+        "quality",
         F.split(text, "").alias("letters"),
         F.split(F.lower(text), r"\s+").alias("words"),
         F.split(text, r"\n\s*").alias("lines"),
@@ -67,7 +72,7 @@ def _views(docs: DataFrame) -> DataFrame:
         VectorAssembler(inputCols=["letter_shares", "word_shares", "repetition"], outputCol="content"),
         FeatureHasher(inputCols=["lang", "source", "size"], outputCol="metadata", numFeatures=1024),
     ]
-    return Pipeline(stages=stages).fit(filled).transform(filled).select("doc_id", "content", "metadata")
+    return Pipeline(stages=stages).fit(filled).transform(filled).select("doc_id", "quality", "content", "metadata")
 
 
 def _fit_view(rows: DataFrame, view: str):
@@ -107,39 +112,34 @@ def _with_odds(rows: DataFrame) -> DataFrame:
     return rows.withColumn("odds", array_to_vector(F.array(*(part[1] - part[0] for part in raw.values()))))
 
 
-def _both_kinds(labels: DataFrame) -> bool:
-    return labels.select("quality").distinct().count() == 2
-
-
-def fit(views: DataFrame, labels: DataFrame) -> tuple[PipelineModel, LogisticRegressionModel] | None:
+def fit(views: DataFrame) -> tuple[PipelineModel, LogisticRegressionModel] | None:
     """Both views' classifiers and the one that combines them, learned from all rows of ``views``.
 
-    None unless ``labels`` has both kinds of ``quality``, 0 and 1.
+    None unless both kinds of ``quality``, 0 and 1, are known.
     """
-    known = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("quality").cast("double").alias("quality"))
-    known = staged(known.join(views.select("doc_id").distinct(), "doc_id"), "quality-labels")
-    if not _both_kinds(known):
-        return None
     back = F.pmod(F.xxhash64("doc_id"), F.lit(KEPT_BACK)) == 0
-    apart = _both_kinds(known.where(back)) and _both_kinds(known.where(~back))
-    rows = views.join(known, "doc_id", "left")
-    pool = (rows.where(F.col("quality").isNull() | ~back) if apart else rows).withColumnRenamed("quality", "label")
+    known = views.where("quality IS NOT NULL").groupBy("quality").agg(F.count_if(back).alias("back"), F.count_if(~back).alias("seen")).collect()
+    if len(known) < 2:
+        return None
+    apart = all(kind["back"] and kind["seen"] for kind in known)
+    pool = (views.where(F.col("quality").isNull() | ~back) if apart else views).withColumnRenamed("quality", "label")
     taught = dict.fromkeys(VIEWS, pool.withColumn("weight", F.lit(1.0)))
     for step in range(ROUNDS + 1):
-        models = {view: _fit_view(rows_of_view, view) for view, rows_of_view in taught.items()}
+        models = {view: _fit_view(rows, view) for view, rows in taught.items()}
         if step < ROUNDS:
             taught = _taught(pool, models)
     both = PipelineModel(list(models.values()))
-    judged = rows.where(F.col("quality").isNotNull() & (back if apart else F.lit(True)))
+    judged = views.where(F.col("quality").isNotNull() & (back if apart else F.lit(True)))
     judged = staged(_with_odds(both.transform(judged)).select("odds", "quality"), "calibration")
     return both, LogisticRegression(featuresCol="odds", labelCol="quality", regParam=1e-3).fit(judged)
 
 
 def score(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id`` and ``quality`` from 0 to 1; ``labels`` has ``quality`` 0 or 1."""
-    views = staged(_views(docs), "quality-views")
-    models = fit(views, labels)
+    views = staged(labelled_views(docs, labels), "quality-views")
+    models = fit(views)
     if models is None:
         return views.select("doc_id", F.lit(0.5).alias("quality"))
     both, combined = models
-    return combined.transform(_with_odds(both.transform(views))).select("doc_id", vector_to_array("probability")[1].alias("quality"))
+    scored = combined.transform(_with_odds(both.transform(views.drop("quality"))))
+    return scored.select("doc_id", vector_to_array("probability")[1].alias("quality"))

@@ -71,9 +71,7 @@ def test_rare_labels_count(spark):
 
 
 def test_pseudo_labels_weigh_no_more_than_true_ones(docs, labels):
-    views = quality_classifier._views(docs)
-    known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.max("quality").cast("double").alias("label"))
-    pool = views.join(known.where("doc_id < 40"), "doc_id", "left")
+    pool = quality_classifier.labelled_views(docs, labels.where("doc_id < 40")).withColumnRenamed("quality", "label")
     rows = pool.withColumn("weight", F.lit(1.0))
     models = {view: quality_classifier._fit_view(rows, view) for view in quality_classifier.VIEWS}
     true = {r["label"]: r["count"] for r in pool.where("label IS NOT NULL").groupBy("label").count().collect()}
