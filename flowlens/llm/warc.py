@@ -43,6 +43,10 @@ PAGE_ID = "urn:page:"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 GZIP = b"\x1f\x8b\x08"
 VERSION = b"WARC/1."
+#: A version line, fields with their continuation lines, and an empty line.
+HEAD = re.compile(rb"WARC/1\.\d++\r\n((?:(?:[ \t]|[^\r\n:]++:)[^\r\n]*+\r\n)*+)\r\n")
+#: Compressed bytes unpacked at once.
+STEP = 65536
 
 ARCHIVES = "path string, records long"
 RECORDS = (
@@ -172,20 +176,20 @@ def parse_record(data: bytes, at: int, proven: bool = False) -> tuple[dict, int]
     Digests of unknown algorithms or encodings are not checked. With ``proven``,
     a record without a checked digest of its block fails too.
     """
-    if data[at : at + len(VERSION)] != VERSION:
+    opening = HEAD.match(data, at)
+    if opening is None:
         return None
-    middle = data.find(b"\r\n\r\n", at)
-    if middle < 0:
-        return None
-    lines = data[at:middle].decode("utf-8", "replace").split("\r\n")[1:]
+    lines = opening[1].decode("utf-8", "replace").split("\r\n")
     head = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
     if not re.fullmatch(r"\d{1,18}", head.get("content-length", "")):
         return None
-    start = middle + 4
+    start = opening.end()
     end = start + int(head["content-length"])
+    if data[end : end + 4] != b"\r\n\r\n":
+        return None
     block = data[start:end]
     agrees = _agrees(head.get("warc-block-digest", ""), block)
-    if data[end : end + 4] != b"\r\n\r\n" or agrees is False or (proven and not agrees):
+    if agrees is False or (proven and not agrees):
         return None
     http, payload = b"", block
     if head.get("content-type", "").lower().startswith("application/http"):
@@ -205,7 +209,7 @@ def parse_record(data: bytes, at: int, proven: bool = False) -> tuple[dict, int]
 
 def _unpacked(data: bytes, at: int) -> tuple[bytes, int | None, bool]:
     """What the gzip member at ``at`` gives before it breaks off, its end if it is whole, and if it met no error."""
-    reader, parts, view, to, step = zlib.decompressobj(31), [], memoryview(data), at, 65536
+    reader, parts, view, to, step = zlib.decompressobj(31), [], memoryview(data), at, STEP
     while not reader.eof and to < len(data):
         before = reader.copy() if step > 1 else None
         try:
@@ -219,14 +223,31 @@ def _unpacked(data: bytes, at: int) -> tuple[bytes, int | None, bool]:
     return b"".join(parts), min(to, len(data)) - len(reader.unused_data) if reader.eof else None, True
 
 
+def _source_end(data: bytes, at: int, length: int) -> int:
+    """The end of the compressed bytes that the first ``length`` unpacked ones of the member at ``at`` come from."""
+    reader, view = zlib.decompressobj(31), memoryview(data)
+    while length > 0:
+        part = view[at : at + STEP]
+        length -= len(reader.decompress(part, length))
+        at += len(part) - len(reader.unconsumed_tail)
+    return at
+
+
 def _scan(data: bytes, entry: Callable, marks: tuple[bytes, ...]) -> Iterator[tuple]:
-    """Start, end and content of every valid entry, and of the bytes between, whose content is None."""
-    at, lost = 0, None
+    """Start, end and content of every valid entry, and of the bytes between, whose content is None.
+
+    The next place of each mark is remembered, so the search passes over the data once.
+    """
+    at, lost, places = 0, None, dict.fromkeys(marks, -1)
     while at < len(data):
         found = entry(data, at)
         if found is None:
             lost = at if lost is None else lost
-            at = min((i for i in (data.find(mark, at + 1) for mark in marks) if i >= 0), default=len(data))
+            for mark, place in places.items():
+                if place <= at:
+                    found_at = data.find(mark, at + 1)
+                    places[mark] = found_at if found_at >= 0 else len(data)
+            at = min(places.values())
             continue
         if lost is not None:
             yield lost, at, None
@@ -252,9 +273,7 @@ def _entry(data: bytes, at: int) -> tuple[list[dict], int] | None:
     if end is None:
         # Only what the last valid record was unpacked from surely belongs to this member.
         parts = [part for part in parts if part[1] <= last]
-        reader = zlib.decompressobj(31)
-        reader.decompress(memoryview(data)[at:], last - 1)
-        end = len(data) - len(reader.unconsumed_tail)
+        end = _source_end(data, at, last - 1)
     return [one or {"gap": f"no valid record in unpacked bytes {start} to {stop}"} for start, stop, one in parts], end
 
 

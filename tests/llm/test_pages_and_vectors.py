@@ -100,6 +100,18 @@ def test_salvage_inside_members():
     assert [r.get("page_id") for r in warc.salvage(whole[: len(whole) * 7 // 12])] == [0, 1, 2, None]
 
 
+def test_salvage_passes_over_damage_once():
+    """Made-up damage: many records with bare line feeds, with endless lengths, and many members cut short."""
+    made = warc.record(1, None, b"some payload " * 99, None, "1970-01-01T00:00:00Z")
+    bare = made.replace(b"\r\n", b"\n")
+    endless = made.replace(b"Content-Length: 1", b"Content-Length: 999991")
+    assert endless != made
+    for damaged, copies in ((bare, 50_000), (endless, 50_000), (warc.member(made)[:-20], 5000)):
+        rows = list(warc.salvage(damaged * copies + made))
+        assert rows[-1]["page_id"] == 1 and "gap" not in rows[-1]
+        assert sum(r["length"] for r in rows) == len(damaged) * copies + len(made)
+
+
 def test_records_of_other_tools():
     """Made-up records with other digests, and without an HTTP header."""
     block = b"first part\r\n\r\nsecond part"
