@@ -4,8 +4,10 @@ Every run of ``GRAM`` words in a text is hashed and joined to the places where
 the same run stands in a template. A match votes for a diagonal: the word of
 the text at which the whole template would start. A copied statement gathers
 its votes on one diagonal, or on neighbouring ones where words were added or
-left out. Neighbours are merged, and a span counts once it holds enough of its
-template's runs.
+left out. Diagonals at most ``DRIFT`` apart are merged, so no run of a span lies
+further than that from its place in the template, and words that are merely
+strewn over a text make none. A span counts once it holds enough of its
+template's runs. Of spans that start so near to each other, the fullest counts.
 
 Letters A-Z are compared in lower case; words are runs of ASCII letters, digits
 and any characters beyond ASCII. NULL and empty texts have no words and no
@@ -44,8 +46,8 @@ NOTICES = (
 
 #: Share of a notice's runs that a span must hold.
 NOTICE_SHARE = 0.7
-#: Diagonals at most so far apart are one span with added or missing words.
-SLACK = 2
+#: Words that may be added to a span or missing from it, in all.
+DRIFT = 3
 
 
 def template_grams(spark: SparkSession) -> DataFrame:
@@ -97,20 +99,13 @@ def scan(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
         F.bit_or("bit").alias("votes"), F.count("*").alias("rows")
     )
     along = Window.partitionBy(*row, "template").orderBy("diagonal")
-    apart = F.col("diagonal") - F.lag("diagonal").over(along)
-    merged = diagonals.withColumn("starts", F.when(F.col("phrase") | (apart > SLACK) | apart.isNull(), 1).otherwise(0))
-    spans = (
-        merged.withColumn("span", F.sum("starts").over(along))
-        .groupBy(*row, *what, "span")
-        .agg(
-            F.greatest(F.min("diagonal"), F.lit(0)).cast("long").alias("first_word"),
-            (F.bit_count(F.bit_or("votes")) / F.col("grams")).alias("share"),
-            F.max("rows").alias("rows"),
-        )
-    )
+    merged = F.bit_or("votes").over(along.rangeBetween(0, DRIFT))
+    shares = diagonals.withColumn("share", F.bit_count(F.when(F.col("phrase"), F.col("votes")).otherwise(merged)) / F.col("grams"))
+    fullest = F.max(F.struct("share", "diagonal")).over(along.rangeBetween(-DRIFT, DRIFT))
+    spans = shares.withColumn("stands", F.col("phrase") | (fullest["diagonal"] == F.col("diagonal")))
     held = F.when(
-        F.col("share") >= F.col("least"),
-        F.struct("label", "phrase", "first_word", F.least(F.col("share"), F.lit(1.0)).alias("share")),
+        F.col("stands") & (F.col("share") >= F.col("least")),
+        F.struct("label", "phrase", F.greatest("diagonal", F.lit(0)).cast("long").alias("first_word"), "share"),
     )
     per_row = spans.groupBy(*row).agg(
         F.sort_array(F.collect_list(held)).alias("spans"),
