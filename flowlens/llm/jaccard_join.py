@@ -167,12 +167,11 @@ def common_shingles(texts: DataFrame, rows: int) -> tuple[np.ndarray, np.ndarray
         for batch in batches:
             for _, sets in _slices(batch):
                 found, counts = np.unique(sets.shingles, return_counts=True)
-                often = counts > 1
-                yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(counts[often])], ["shingle", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["shingle", "n"])
 
     sample = texts.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share * 1_000_000)
-    often = sample.mapInArrow(run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    table = often.where(F.col("n") >= max(20, COMMON * share * rows)).toPandas()
+    counted = sample.mapInArrow(run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    table = counted.where(F.col("n") >= max(20, COMMON * share * rows)).toPandas()
     found = table["shingle"].to_numpy(dtype=np.int64).view(np.uint64)
     order = np.argsort(found)
     return found[order], (table["n"].to_numpy(dtype=np.int64)[order] / share).astype(np.int64)

@@ -103,6 +103,24 @@ def test_license_notice_with_an_added_word(docs):
     assert "apache-2.0" in {s["label"] for s in row["spans"]}
 
 
+def test_strewn_words_are_no_notice(spark):
+    """A made-up text with a filler word after every pair of the notice, beside two true copies."""
+    notice = dict(license_scan.NOTICES)["mit-text"].split()
+    strewn = " ".join(f"{a} {b} filler" for a, b in zip(notice[::2], notice[1::2]))
+    changed = " ".join(["so", *notice[:5], "is", *notice[5:]])
+    rows = [(1, strewn), (2, f"{changed} {' '.join(notice)} {strewn}"), (3, " ".join(reversed(notice)))]
+    found = {r["doc_id"]: r["spans"] for r in license_scan.scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[1] == found[3] == []
+    assert [(s["label"], s["first_word"]) for s in found[2]] == [("mit-text", 1), ("mit-text", len(notice) + 2)]
+
+
+def test_common_shingles_are_found_across_partitions(spark):
+    """Sixty made-up texts with one passage in common, each in a partition of its own."""
+    texts = spark.range(0, 60, 1, 60).select("id", F.concat(F.lit("all share this one passage "), F.repeat(F.concat(F.lit("x"), "id", F.lit(" ")), 9)).alias("text"))
+    found, uses = jaccard_join.common_shingles(texts, 60)
+    assert len(found) == 1 and list(uses) == [60]
+
+
 def test_near_duplicates(docs, empty):
     def shingles(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", lowered(text))
