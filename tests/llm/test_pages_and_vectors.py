@@ -158,3 +158,44 @@ def test_nearest_vectors(spark):
     few = spark.createDataFrame(rows[:5], "vec_id long, embedding array<float>")
     assert multi_index.search(few, lambda key: key % 20 == 0).count() == 4
     assert multi_index.search(table.limit(0), lambda key: key % 20 == 0).count() == 0
+
+
+def exact_neighbours(data, queries, k):
+    """Ids of the ``k`` nearest rows of each query, by comparing it with every row."""
+    ids = np.arange(len(data))
+    return {q: set([int(i) for i in np.lexsort((ids, -(data @ data[q]))) if i != q][:k]) for q in queries}
+
+
+def test_clustered_vectors_meet_few_blocks(spark, monkeypatch):
+    """Clusters let queries skip most cells; small blocks and groups give the same result."""
+    random = np.random.default_rng(4)
+    centres = random.normal(size=(16, 8))
+    centres /= np.linalg.norm(centres, axis=1)[:, None]
+    data = (centres[random.integers(0, 16, 3000)] + random.normal(scale=0.05, size=(3000, 8))).round(6)
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(data.tolist())], "vec_id long, embedding array<double>")
+    points = multi_index.usable(table, "vec_id", "embedding")
+    assert multi_index.build(points)[0].share < 0.3
+
+    def found():
+        rows = multi_index.search(table, lambda key: key % 20 == 0).collect()
+        return {(r["query_id"], r["rank"]): r["vec_id"] for r in rows}
+
+    whole = found()
+    monkeypatch.setattr(multi_index, "BLOCK", 100)
+    monkeypatch.setattr(multi_index, "QUERY_BLOCK", 10)
+    monkeypatch.setattr(multi_index, "SLICE", 3)
+    assert found() == whole
+    truth = exact_neighbours(data, range(0, 3000, 20), 20)
+    hits = sum(vector in truth[query] for (query, _), vector in whole.items())
+    assert len(whole) == 20 * len(truth) and hits >= 0.9 * len(whole)
+
+
+def test_layout_bounds_every_block():
+    sizes = np.array([5, 3, 0, 40, 2, 9, 1])
+    block, blocks = multi_index.layout(sizes, 10)
+    assert blocks.tolist() == [1, 1, 1, 4, 1, 1, 1]
+    held = {}
+    for first, n, size in zip(block, blocks, sizes):
+        for b in range(first, first + n):
+            held[b] = held.get(b, 0) + size / n
+    assert max(held.values()) <= 10
