@@ -14,8 +14,9 @@ shingles, which allows to skip most of them:
    these by binary search. Documents that are connected already are skipped.
 
 Documents with the same set are one from the start. A large group is searched
-in pairs of blocks, and very common shingles, found in a sample, are dealt out
-by document instead of meeting in one task. The result does not depend on that.
+in pairs of blocks, each with only those documents that meet one of the other
+block, and very common shingles, found in a sample, are dealt out by document
+instead of meeting in one task. The result does not depend on that.
 
 Letters A-Z are compared in lower case, and words are runs of characters other
 than ASCII white space. A text with fewer than five words is one shingle; NULL
@@ -298,6 +299,18 @@ def divide_skip(prints: np.ndarray, sizes: np.ndarray, sets: list[np.ndarray]) -
     return links
 
 
+def blocks_to_meet(meetings: DataFrame, placed: DataFrame) -> DataFrame:
+    """``print`` and each ``other`` block of its group that holds one of its meeting shingles.
+
+    Its own block is always among them.
+    """
+    held = meetings.join(placed.where("blocks > 1").select("print", "block"), "print")
+    where = held.groupBy("shingle").agg(F.array_sort(F.collect_set("block")).alias("others"))
+    # Shingles of a close group lie in the same blocks, so few different arrays are left.
+    found = held.select("print", "shingle").join(where, "shingle").groupBy("print").agg(F.collect_set("others").alias("others"))
+    return found.select("print", F.explode(F.array_distinct(F.flatten("others"))).alias("other"))
+
+
 def link_sets(sets: DataFrame) -> DataFrame:
     """Pairs of prints that connect all similar sets of ``shared_shingles``."""
     meetings = sets.select("print", F.explode("meeting").alias("shingle"))
@@ -311,8 +324,8 @@ def link_sets(sets: DataFrame) -> DataFrame:
     total = amounts.agg(F.sum("n")).first()[0] or 0
     shared_tasks = max(1, int(4 * total // BLOCK_SHINGLES))
     placed = grouped.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("print"), F.col("blocks")).cast("int"))
-    met = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     alone = F.col("blocks") == 1
+    met = placed.where(alone).withColumn("other", F.lit(0)).unionByName(placed.join(blocks_to_meet(meetings, placed), "print"))
     tasks = {
         "task": F.when(alone, F.pmod(F.xxhash64("component"), F.lit(shared_tasks))).otherwise(F.col("component")),
         "low": F.when(alone, -1).otherwise(F.least("block", "other")),

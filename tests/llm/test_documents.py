@@ -144,6 +144,21 @@ def test_divide_skip_searches_blocks(docs, monkeypatch):
     assert sorted(map(tuple, jaccard_join.near_duplicates(docs).collect())) == whole
 
 
+def test_long_chain_of_near_copies(spark, monkeypatch):
+    """Each text shares enough with the next ones only, so blocks meet few others."""
+    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 500)
+    chain = [(i, " ".join(f"w{k}" for k in range(5 * i, 5 * i + 60))) for i in range(300) if i != 200]
+    found = jaccard_join.near_duplicates(spark.createDataFrame(chain, "doc_id long, text string"))
+    assert {tuple(r) for r in found.collect()} == {(i, 56, 0 if i < 200 else 201) for i, _ in chain}
+
+
+def test_sets_go_to_blocks_that_share_a_meeting_shingle(spark):
+    placed = spark.createDataFrame([(1, 4, 0), (2, 4, 1), (3, 4, 2), (4, 4, 2), (5, 1, 0), (6, 1, 0)], "print long, blocks int, block int")
+    meetings = spark.createDataFrame([(1, 10), (2, 10), (2, 20), (3, 20), (4, 30), (5, 40), (6, 40)], "print long, shingle long")
+    found = sorted(map(tuple, jaccard_join.blocks_to_meet(meetings, placed).collect()))
+    assert found == [(1, 0), (1, 1), (2, 0), (2, 1), (2, 2), (3, 1), (3, 2), (4, 2)]
+
+
 def test_packing_round_trip(docs, empty):
     from tokenizers import Tokenizer
 
