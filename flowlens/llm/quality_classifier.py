@@ -35,6 +35,10 @@ ROUNDS = 2
 SURE = 0.95
 #: One in so many labelled documents is kept from the views, to calibrate them.
 KEPT_BACK = 4
+#: Labels are sent out by blocks of so many documents, as long as there are at most
+#: so many blocks (some 130 million documents, 150 MB); else features are shuffled once.
+BLOCK = 1024
+MOST_BLOCKS = 1 << 17
 REPEATED = ("words", "passages", "lines")
 VIEWS = {"content": "metadata", "metadata": "content"}
 
@@ -44,16 +48,11 @@ def _repeated(items: Column) -> Column:
     return F.ceil(10 * (F.size(items) - F.size(F.array_distinct(items))) / F.greatest(F.size(items), F.lit(1))).cast("string")
 
 
-def labelled_views(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id``, the features of both views, all counts or shares, and ``quality`` where it is known.
-
-    Labels are joined to the texts, so that no later pass moves features about.
-    """
-    sound = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.max("quality").cast("double").alias("quality"))
+def _features(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and the features of both views, all counts or shares, row by row."""
     text = F.coalesce("text", F.lit(""))
-    split = docs.select("doc_id", "text", "lang", "source").join(sound, "doc_id", "left").select(
+    split = docs.select(
         "doc_id",
-        "quality",
         F.split(text, "").alias("letters"),
         F.split(F.lower(text), r"\s+").alias("words"),
         F.split(text, r"\n\s*").alias("lines"),
@@ -72,7 +71,29 @@ def labelled_views(docs: DataFrame, labels: DataFrame) -> DataFrame:
         VectorAssembler(inputCols=["letter_shares", "word_shares", "repetition"], outputCol="content"),
         FeatureHasher(inputCols=["lang", "source", "size"], outputCol="metadata", numFeatures=1024),
     ]
-    return Pipeline(stages=stages).fit(filled).transform(filled).select("doc_id", "quality", "content", "metadata")
+    return Pipeline(stages=stages).fit(filled).transform(filled).select("doc_id", "content", "metadata")
+
+
+def _known(places: DataFrame, labels: DataFrame) -> DataFrame:
+    """For each block of rows with labels, a map from a row's place in it to its quality."""
+    sound = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.max("quality").cast("byte").alias("quality"))
+    return places.join(sound, "doc_id").groupBy("block").agg(F.map_from_entries(F.collect_list(F.struct("place", "quality"))).alias("known"))
+
+
+def labelled_views(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id``, the features of both views and ``quality`` where it is known.
+
+    Texts and features stay where they are: only ids are joined to the labels,
+    which then come to the features as a byte or two a document.
+    """
+    row = F.monotonically_increasing_id()  # consecutive within a partition
+    places = {"block": row - row % BLOCK, "place": (row % BLOCK).cast("short")}
+    views = staged(_features(docs).withColumns(places), "quality-views")
+    known = staged(_known(views.select("doc_id", "block", "place"), labels), "quality-labels")
+    few = known.count() <= MOST_BLOCKS
+    joined = views.join(F.broadcast(known) if few else known, "block", "left")
+    joined = joined.select("doc_id", F.col("known")[F.col("place")].cast("double").alias("quality"), *VIEWS)
+    return joined if few else staged(joined, "quality-labelled-views")
 
 
 def _fit_view(rows: DataFrame, view: str):
@@ -136,7 +157,7 @@ def fit(views: DataFrame) -> tuple[PipelineModel, LogisticRegressionModel] | Non
 
 def score(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id`` and ``quality`` from 0 to 1; ``labels`` has ``quality`` 0 or 1."""
-    views = staged(labelled_views(docs, labels), "quality-views")
+    views = labelled_views(docs, labels)
     models = fit(views)
     if models is None:
         return views.select("doc_id", F.lit(0.5).alias("quality"))

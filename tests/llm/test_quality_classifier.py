@@ -79,3 +79,31 @@ def test_pseudo_labels_weigh_no_more_than_true_ones(docs, labels):
         sums = taught.where("label IS NOT NULL").groupBy("label").agg(F.sum("weight").alias("weight"), F.count("*").alias("n")).collect()
         assert all(r["weight"] <= 2 * true[r["label"]] + 1e-6 for r in sums)
         assert sum(r["n"] for r in sums) > sum(true.values())
+
+
+@pytest.mark.parametrize("most_blocks", [quality_classifier.MOST_BLOCKS, 0])
+def test_labels_reach_their_documents(spark, docs, labels, monkeypatch, most_blocks):
+    monkeypatch.setattr(quality_classifier, "MOST_BLOCKS", most_blocks)
+    many = docs.select("doc_id", "text", "lang", "source").union(
+        spark.range(10_000, 15_000, numPartitions=3).select("id", F.lit("a made-up text"), F.lit("en"), F.lit("web"))
+    )
+    given = labels.union(spark.range(10_000, 15_000, 7).select("id", (F.col("id") % 2).cast("int")))
+    best = given.where("quality IN (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    expected = many.select("doc_id").join(best, "doc_id", "left")
+    found = quality_classifier.labelled_views(many, given).select("doc_id", F.col("quality").cast("int"))
+    assert found.exceptAll(expected).count() == expected.exceptAll(found).count() == 0
+    assert found.where("quality IS NOT NULL").count() > 800
+
+
+def test_texts_and_features_are_not_shuffled(spark, docs, labels, capsys):
+    """However large the labels are, by the planner's estimate, only they and ids move."""
+    bound = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        quality_classifier._features(docs).explain()
+        quality_classifier.labelled_views(docs, labels).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", bound)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan
+    assert "Exchange hashpartitioning" not in plan
